@@ -63,3 +63,39 @@ def prior_max(df: DataFrame, keys: Sequence[str], order_col: str, value: str,
     return (staged.join(carry, on=[*keys, "_blk"], how="inner")
             .withColumn(out, F.greatest("_inner", "_carry"))
             .drop("_blk", "_inner", "_carry"))
+
+
+def with_previous(df: DataFrame, keys: Sequence[str], idx: str, cols: Sequence[str],
+                  prefix: str = "prev_") -> DataFrame:
+    """Add the ``cols`` of the row at position ``idx - 1`` of the same key (null for the first).
+
+    An equi-join on (key, position): no window over a whole key.
+    """
+    keys = list(keys)
+    prev = df.select(*[F.col(k).alias(f"_p_{k}") for k in keys],
+                     (F.col(idx) + 1).alias("_p_next"),
+                     *[F.col(c).alias(prefix + c) for c in cols])
+    cond = [df[k].eqNullSafe(prev[f"_p_{k}"]) for k in keys] + [df[idx] == prev["_p_next"]]
+    joined = df.join(prev, cond, "left")
+    return joined.drop(*[f"_p_{k}" for k in keys], "_p_next")
+
+
+def none_within(events: DataFrame, keys: Sequence[str], pos: str, low: int, high: int) -> DataFrame:
+    """Rows of ``events`` with no other event of the key at a position in ``[pos+low, pos+high]``.
+
+    Positions are bucketed by the window width, each event is copied into the
+    (at most two) buckets of positions it could block, and a left anti join on
+    (key, bucket) plus the offset test does the rest: a bounded number of
+    candidate pairs per event, however busy the key.
+    """
+    keys = list(keys)
+    width = high - low + 1
+    w = F.lit(width)
+    blockers = (events.select(*[F.col(k).alias(f"_b_{k}") for k in keys], F.col(pos).alias("_g"))
+                .withColumn("_k", F.explode(F.array_distinct(F.array(
+                    F.floor((F.col("_g") - high) / w).cast("long"),
+                    F.floor((F.col("_g") - low) / w).cast("long"))))))
+    probe = events.withColumn("_k", F.floor(F.col(pos) / w).cast("long"))
+    cond = ([probe[k] == blockers[f"_b_{k}"] for k in keys] + [probe["_k"] == blockers["_k"]]
+            + [(blockers["_g"] - probe[pos]).between(low, high)])
+    return probe.join(blockers, cond, "left_anti").drop("_k")
