@@ -178,3 +178,69 @@ def adaptive_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = rounds.select("receiver", "window_no", F.explode("vote_params").alias("name", "value"))
     return entries.select("receiver", "window_no", F.concat(F.lit("classifier__"), "name").alias("param"),
                           adaptive_candidates(F.col("value")).alias("candidates"))
+
+
+def _label_sets(t: Tables) -> DataFrame:
+    """Per receiver and sender, the latest usable label set, and whether the receiver can fuse."""
+    d = msg.decode_messages(t.messages)
+    candidates = d.filter((F.col("kind") == "dataset") & F.col("valid_json") & F.col("sender_id").isNotNull()
+                          & (F.coalesce(F.col("label_rows"), F.lit(0)) > 0))
+    latest = (candidates.groupBy("receiver", "sender_id")
+              .agg(F.max_by(F.struct("msg_seq", "label_rows", "own", "payload"), "msg_seq").alias("s"))
+              .select("receiver", "sender_id", "s.*"))
+    per_receiver = (latest.groupBy("receiver")
+                    .agg((F.max(F.col("own").cast("int")).eqNullSafe(1)
+                          & (F.count_distinct(F.when(~F.coalesce("own", F.lit(False)), F.col("sender_id"))) >= 2))
+                         .alias("ready")))
+    return latest.join(per_receiver, "receiver")
+
+
+def label_set_collect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each receiver's latest label set per device and whether it has enough peers' sets to fuse."""
+    sets = _label_sets(_tables(spark, data_dir))
+    return sets.select("receiver", "sender_id", "msg_seq", "label_rows", "own", "ready")
+
+
+def _history(sets: DataFrame) -> DataFrame:
+    from vigil.functions.timefmt import parse_exchange_text
+    rows = F.try_variant_get(F.try_parse_json("payload"), "$.labelled_df", "array<map<string,string>>")
+    exploded = sets.select("receiver", "sender_id", "own", "ready", F.posexplode(rows).alias("position", "entry"))
+    flags = F.transform_values(F.map_filter("entry", lambda k, v: k != "ts"), lambda k, v: v.try_cast("int"))
+    return exploded.select("receiver", "sender_id", "own", "ready", F.col("position").cast("int"),
+                           parse_exchange_text(F.col("entry")["ts"]).alias("ts"),
+                           F.map_from_entries(F.array_sort(F.map_entries(flags))).alias("flags"))
+
+
+def labelled_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The kept label sets unpacked into one row per labelled moment."""
+    h = _history(_label_sets(_tables(spark, data_dir)))
+    return h.select("receiver", "sender_id", "position", "ts", "flags")
+
+
+def label_set_fusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A receiver's own label set fused with its peers' sets by nearest timestamp, with global status."""
+    from vigil.operators.asof import nearest_asof
+    from vigil.operators.fusion import merge_maps, sorted_map
+    from vigil.operators.rules import load_rules
+
+    t = _tables(spark, data_dir)
+    rules = load_rules(t.safety_rules)
+    h = _history(_label_sets(t)).filter(F.col("ready"))
+    roster = h.groupBy("receiver").agg(F.array_sort(F.collect_set("sender_id")).alias("roster"))
+    left = h.filter(F.col("own")).join(roster, "receiver")
+    right = h.filter(~F.col("own"))
+    m = nearest_asof(left.select("receiver", "position", "ts", "flags", "roster"),
+                     right.select("receiver", "sender_id", "position", "ts", "flags"),
+                     by=["receiver"], left_key=["position"], right_group="sender_id",
+                     right_order=["position"], right_payload=["flags"], left_carry=["ts", "flags", "roster"])
+    peers = right.select("receiver", "sender_id").distinct().groupBy("receiver").agg(F.count("*").alias("n_peers"))
+    per_anchor = (m.groupBy("receiver", "_b", "position")
+                  .agg(F.first("ts").alias("ts"), F.first("flags").alias("own_flags"),
+                       F.first("roster").alias("roster"), F.count("*").alias("matched"),
+                       F.collect_list("match.flags").alias("peer_flags"))
+                  .join(peers, "receiver")
+                  .filter(F.col("matched") == F.col("n_peers")))
+    flags = sorted_map(F.map_concat(F.col("own_flags"), merge_maps(F.col("peer_flags"))))
+    fused = per_anchor.select("receiver", "position", "ts", flags.alias("flags"), "roster")
+    return fused.select("receiver", "position", "ts", "flags",
+                        rules.status(F.col("flags"), F.col("roster")).alias("global_status"))
