@@ -22,7 +22,8 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="vigil-tests-")
     session = build_session(
         app="vigil-tests", master="local[4]",
-        conf={"spark.sql.shuffle.partitions": "8", "spark.checkpoint.dir": f"{scratch}/checkpoints",
+        conf={"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g",
+              "spark.ui.showConsoleProgress": "false", "spark.checkpoint.dir": f"{scratch}/checkpoints",
               "spark.sql.warehouse.dir": f"{scratch}/warehouse"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
@@ -30,7 +31,7 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def sf001() -> str:
+def sf001_dir() -> str:
     return os.path.join(data_root(), "sf0.001")
 
 
@@ -40,7 +41,7 @@ def sf01() -> str:
 
 
 @pytest.fixture(scope="session")
-def odd() -> str:
+def odd_dir() -> str:
     return os.path.join(data_root(), "odd")
 
 

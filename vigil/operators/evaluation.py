@@ -66,7 +66,7 @@ def match_predictions(predictions: DataFrame, annotations: DataFrame) -> DataFra
              .filter(F.col("iou") >= IOU_THRESHOLD)
              .select("model_id", "image_id", "class_id", "pred_id", "score", "ann_id", "iou"))
 
-    def per_group(pdf: pd.DataFrame) -> pd.DataFrame:
+    def per_group(pdf):
         # Within a prediction, candidates are tried best IoU first; taken boxes are skipped,
         # which is the same as taking the best still unmatched box.
         return _greedy(pdf)
