@@ -75,6 +75,11 @@ def frame_zone_evaluations(frames: DataFrame, zones: DataFrame) -> DataFrame:
     """
     f = frames_once(frames).filter(F.col("ts").isNotNull()).select(
         "frame_seq", *CAMERA, "ts", "width", "height")
+    return evaluate_zones(f, zones)
+
+
+def evaluate_zones(f: DataFrame, zones: DataFrame) -> DataFrame:
+    """Zone evaluations of frame rows (frame_seq, camera, ts, width, height); works on streams too."""
     versions = zone_versions(zones)
     rows = zones.select("upload_id", F.col("roi_id").alias("z_roi"), F.col("x1").alias("z_x1"),
                         F.col("x2").alias("z_x2"), F.col("y1").alias("z_y1"), F.col("y2").alias("z_y2"))

@@ -1,0 +1,56 @@
+"""Running continuous jobs to completion on a bounded replay.
+
+A job that waits for event time to pass (a window's end, a frame's
+completeness) holds its last keys until the watermark moves on.  When a
+replay has no more input, the runner writes one heartbeat row with a time far
+in the future into the job's own heartbeat folder and restarts the query from
+its checkpoint: the watermark jumps past everything and event-time timeouts
+flush the remaining state.  Heartbeat rows carry no key and produce no output.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# Far enough ahead to pass any real event, within the range pandas timestamps can hold.
+FAR_FUTURE = dt.datetime(2200, 1, 1)
+
+
+def heartbeat_stream(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """Stream of heartbeat rows (all columns null except the time column) from ``folder``."""
+    return spark.readStream.schema(schema).parquet(folder)
+
+
+def write_heartbeat(spark: SparkSession, folder: str, schema: T.StructType, ts_col: str) -> None:
+    row = {f.name: None for f in schema.fields}
+    row[ts_col] = FAR_FUTURE
+    df = spark.createDataFrame([tuple(row[f.name] for f in schema.fields)], schema)
+    df.coalesce(1).write.mode("append").parquet(folder)
+
+
+def start_heartbeats(spark: SparkSession, folder: str, schema: T.StructType) -> None:
+    """Create the (empty) heartbeat folder so the stream can be defined before any heartbeat."""
+    spark.createDataFrame([], schema).write.mode("append").parquet(folder)
+
+
+def drain(build: Callable[[], "object"], spark: SparkSession, heartbeat_folder: str | None = None,
+          schema: T.StructType | None = None, ts_col: str | None = None) -> None:
+    """Run the query built by ``build()`` over all available input, then flush it with a heartbeat."""
+    build().awaitTermination()
+    if heartbeat_folder is not None:
+        write_heartbeat(spark, heartbeat_folder, schema, ts_col)
+        build().awaitTermination()
+
+
+def with_nulls(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """``df`` with every column of ``schema`` (missing ones null) in schema order."""
+    cols = []
+    for f in schema.fields:
+        cols.append(F.col(f.name).cast(f.dataType) if f.name in df.columns
+                    else F.lit(None).cast(f.dataType).alias(f.name))
+    return df.select(*cols)
