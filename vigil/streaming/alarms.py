@@ -10,8 +10,6 @@ the clear count) and the last decided frame are kept per camera.
 
 from __future__ import annotations
 
-import json
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,19 +21,13 @@ from vigil.operators.alarms import CLEAR_LIMIT
 from vigil.operators.detections import CAMERA, PERSON_CLASS, evaluate_zones
 from vigil.session import run_folder
 from vigil.sources.tables import read_stream, read_table
+from vigil.streaming import framebuffer as fb
+from vigil.streaming.framebuffer import EVENTS
 from vigil.streaming.runner import drain, start_heartbeats, with_nulls
 
 # Frames (and their detections) are decided once the watermark is this far past them.
 COMPLETENESS_DELAY = "10 seconds"
 
-EVENTS = T.StructType([
-    T.StructField("kind", T.StringType()), T.StructField("site_id", T.StringType()),
-    T.StructField("device_id", T.StringType()), T.StructField("frame_seq", T.LongType()),
-    T.StructField("roi_id", T.IntegerType()), T.StructField("ts", T.TimestampType()),
-    T.StructField("det_id", T.LongType()), T.StructField("confidence", T.DoubleType()),
-    T.StructField("box_x1", T.IntegerType()), T.StructField("box_y1", T.IntegerType()),
-    T.StructField("box_x2", T.IntegerType()), T.StructField("box_y2", T.IntegerType())])
-
 OUT = T.StructType([
     T.StructField("frame_seq", T.LongType()), T.StructField("status", T.BooleanType()),
     T.StructField("polygon_id", T.IntegerType()), T.StructField("roi_id", T.IntegerType()),
@@ -44,60 +36,21 @@ OUT = T.StructType([
     T.StructField("confidence", T.DoubleType())])
 
 STATE = T.StructType([
-    T.StructField("buffer", T.StringType()), T.StructField("alarm_on", T.BooleanType()),
-    T.StructField("clear_count", T.IntegerType()), T.StructField("last_frame", T.LongType())])
-
-_FIELDS = [f.name for f in EVENTS.fields]
-
-
-def _rows(pdf: pd.DataFrame) -> list[dict]:
-    out = []
-    for rec in pdf.to_dict("records"):
-        r = {}
-        for k in _FIELDS:
-            v = rec.get(k)
-            if k == "ts":
-                v = None if pd.isna(v) else int(pd.Timestamp(v).value // 1000)
-            elif v is not None and not isinstance(v, str) and pd.isna(v):
-                v = None
-            elif hasattr(v, "item"):
-                v = v.item()
-            r[k] = v
-        out.append(r)
-    return out
+    T.StructField("buffer", T.StringType()), T.StructField("last_frame", T.LongType()),
+    T.StructField("alarm_on", T.BooleanType()), T.StructField("clear_count", T.IntegerType())])
 
 
 def _decide(key, batches, state):
     site, device = key
     if site is None:
         return
-    if state.exists:
-        buf_text, alarm_on, count, last = state.get
-        buffer = json.loads(buf_text)
-    else:
-        buffer, alarm_on, count, last = [], False, CLEAR_LIMIT, None
-    seen = {(r["kind"], r["frame_seq"], r["roi_id"], r["det_id"]) for r in buffer}
-    for pdf in batches:
-        for r in _rows(pdf):
-            k = (r["kind"], r["frame_seq"], r["roi_id"], r["det_id"])
-            if k in seen or (last is not None and r["frame_seq"] <= last):
-                continue
-            seen.add(k)
-            buffer.append(r)
-    watermark_us = state.getCurrentWatermarkMs() * 1000
-    frames = sorted({r["frame_seq"]: r for r in buffer if r["kind"] == "frame"}.values(),
-                    key=lambda r: r["frame_seq"])
+    buffer, last, (alarm_on, count) = fb.load(state, (False, CLEAR_LIMIT))
+    fb.add(buffer, last, batches)
     out = []
-    decided = set()
-    for fr in frames:
-        if fr["ts"] >= watermark_us:
-            break
+    for fr, evals, persons in fb.release(buffer, last, state.getCurrentWatermarkMs() * 1000, "frame"):
         seq = fr["frame_seq"]
-        persons = sorted((r for r in buffer if r["kind"] == "person" and r["frame_seq"] == seq),
-                         key=lambda r: (r["roi_id"], r["det_id"]))
         first_roi = min((p["roi_id"] for p in persons), default=None)
-        for ev in sorted((r for r in buffer if r["kind"] == "eval" and r["frame_seq"] == seq),
-                         key=lambda r: r["roi_id"]):
+        for ev in evals:
             if first_roi is not None and first_roi <= ev["roi_id"]:
                 alarm_on, count = True, 0
             elif alarm_on and count < CLEAR_LIMIT:
@@ -111,13 +64,8 @@ def _decide(key, batches, state):
         for n, p in enumerate(persons):
             out.append({"frame_seq": seq, "status": True, "polygon_id": n, "roi_id": p["roi_id"],
                         "ts": fr["ts"], "det_id": p["det_id"], "confidence": p["confidence"]})
-        decided.add(seq)
         last = seq
-    buffer = [r for r in buffer if r["frame_seq"] not in decided and (last is None or r["frame_seq"] > last)]
-    state.update((json.dumps(buffer), alarm_on, count, last))
-    pending = [r["ts"] for r in buffer if r["ts"] is not None]
-    if pending:
-        state.setTimeoutTimestamp(max(min(pending) // 1000 + 1, state.getCurrentWatermarkMs() + 1))
+    fb.save(state, buffer, last, (alarm_on, count))
     if out:
         res = pd.DataFrame(out)
         res["site_id"], res["device_id"] = site, device

@@ -1,0 +1,85 @@
+"""Per-camera buffering of frame events until a frame's detections are complete.
+
+Rows of one camera (frames, zone evaluations, persons) are held in the
+group state until the watermark on frame time has passed the frame; frames
+are then released in frame_seq order, each with its evaluations and persons.
+Copies of rows already held or already released are dropped.
+"""
+
+from __future__ import annotations
+
+import json
+
+import pandas as pd
+from pyspark.sql import types as T
+
+EVENTS = T.StructType([
+    T.StructField("kind", T.StringType()), T.StructField("site_id", T.StringType()),
+    T.StructField("device_id", T.StringType()), T.StructField("frame_seq", T.LongType()),
+    T.StructField("roi_id", T.IntegerType()), T.StructField("ts", T.TimestampType()),
+    T.StructField("det_id", T.LongType()), T.StructField("confidence", T.DoubleType()),
+    T.StructField("box_x1", T.IntegerType()), T.StructField("box_y1", T.IntegerType()),
+    T.StructField("box_x2", T.IntegerType()), T.StructField("box_y2", T.IntegerType())])
+
+_FIELDS = [f.name for f in EVENTS.fields]
+
+
+def _rows(pdf: pd.DataFrame) -> list[dict]:
+    out = []
+    for rec in pdf.to_dict("records"):
+        r = {}
+        for k in _FIELDS:
+            v = rec.get(k)
+            if k == "ts":
+                v = None if pd.isna(v) else int(pd.Timestamp(v).value // 1000)
+            elif v is not None and not isinstance(v, str) and pd.isna(v):
+                v = None
+            elif hasattr(v, "item"):
+                v = v.item()
+            r[k] = v
+        out.append(r)
+    return out
+
+
+def load(state, extra_default: tuple) -> tuple[list[dict], int | None, tuple]:
+    """(buffer, last released frame, extra state fields) from the group state."""
+    if state.exists:
+        values = state.get
+        return json.loads(values[0]), values[1], tuple(values[2:])
+    return [], None, extra_default
+
+
+def add(buffer: list[dict], last: int | None, batches) -> None:
+    seen = {(r["kind"], r["frame_seq"], r["roi_id"], r["det_id"]) for r in buffer}
+    for pdf in batches:
+        for r in _rows(pdf):
+            k = (r["kind"], r["frame_seq"], r["roi_id"], r["det_id"])
+            if k in seen or (last is not None and r["frame_seq"] <= last):
+                continue
+            seen.add(k)
+            buffer.append(r)
+
+
+def release(buffer: list[dict], last: int | None, watermark_us: int, frame_kind: str):
+    """Yield (frame_row, evaluations, persons) for complete frames in frame_seq order."""
+    frames = sorted({r["frame_seq"]: r for r in buffer if r["kind"] == frame_kind}.values(),
+                    key=lambda r: r["frame_seq"])
+    by_frame: dict[int, list[dict]] = {}
+    for r in buffer:
+        by_frame.setdefault(r["frame_seq"], []).append(r)
+    for fr in frames:
+        if fr["ts"] >= watermark_us:
+            break
+        rows = by_frame.get(fr["frame_seq"], [])
+        evals = sorted((r for r in rows if r["kind"] == "eval"), key=lambda r: r["roi_id"])
+        persons = sorted((r for r in rows if r["kind"] == "person"), key=lambda r: (r["roi_id"], r["det_id"]))
+        yield fr, evals, persons
+
+
+def save(state, buffer: list[dict], last: int | None, extra: tuple) -> None:
+    """Store the state, dropping released rows, and ask to be called when the oldest held row completes."""
+    kept = [r for r in buffer if last is None or r["frame_seq"] > last]
+    state.update((json.dumps(kept), last, *extra))
+    pending = [r["ts"] for r in kept if r["ts"] is not None]
+    if pending:
+        state.setTimeoutTimestamp(max(min(pending) // 1000 + 1, state.getCurrentWatermarkMs() + 1))

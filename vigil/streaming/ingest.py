@@ -22,11 +22,14 @@ NULL_TS = "null_ts"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds data files or partition folders (not just a success marker)."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(conf)
-    return fs.exists(p) and len(fs.listStatus(p)) > 0
+    if not fs.exists(p):
+        return False
+    return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(p))
 
 
 def _stored_keys(spark: SparkSession, path: str, cols: list[str]) -> DataFrame | None:
