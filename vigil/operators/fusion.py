@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from vigil.operators.asof import DEFAULT_TOLERANCE_US, nearest_asof
 from vigil.operators.dims import checked_broadcast
 from vigil.operators.rules import RuleSet
+from vigil.session import materialize
 
 ANCHOR_DEVICE = "cam1"
 MIN_ROSTER = 3
@@ -50,7 +51,8 @@ def fuse_sites(labelled: DataFrame, rosters: DataFrame, rules: RuleSet,
                anchor: str = ANCHOR_DEVICE, tolerance_us: int = DEFAULT_TOLERANCE_US) -> DataFrame:
     """Fused rows: site_id, frame_seq, zone, det_id, ts, flags, global_status."""
     dim = checked_broadcast(rosters.select("site_id", "roster"))
-    rows = labelled.filter(F.col("ts").isNotNull()).join(dim, "site_id")
+    # The labelled rows feed both sides of the join: store them once instead of computing them twice.
+    rows = materialize(labelled.filter(F.col("ts").isNotNull()).join(dim, "site_id"))
     left = rows.filter(F.col("device_id") == anchor)
     right = rows.filter((F.col("device_id") != anchor)
                         & F.array_contains(F.col("roster"), F.col("device_id")))

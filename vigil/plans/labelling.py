@@ -14,7 +14,7 @@ from vigil.operators.labelling import (label_detections, labelling_input,
                                        rule_condition_checks as condition_checks)
 from vigil.operators.rules import load_rules
 from vigil.operators.sequence import dense_index
-from vigil.session import ensure_utc
+from vigil.session import ensure_utc, materialize
 from vigil.sources.tables import Tables
 
 # Frame size the zone report clamps to.
@@ -132,7 +132,7 @@ def status_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     and rows of one status): it is constant within a run.  Both orderings are
     computed in hour blocks, so a busy site is not sorted in one task.
     """
-    fused = site_status_fusion(spark, data_dir)
+    fused = materialize(site_status_fusion(spark, data_dir))
     order = ["ts", "frame_seq", "zone", "det_id"]
     block = F.floor(F.unix_micros("ts") / F.lit(HOUR_US)).cast("long")
     ranked = dense_index(fused, ["site_id"], order, block, out="idx")
