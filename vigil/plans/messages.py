@@ -139,8 +139,9 @@ def latest_update_per_node(spark: SparkSession, data_dir: str) -> DataFrame:
                        "members", "sender_order")
 
 
-def _window_rounds(t: Tables) -> DataFrame:
-    kept = _window_kept(t).withColumnRenamed("seq", "msg_seq")
+def rounds_from_members(members: DataFrame) -> DataFrame:
+    """One result row per window from its members: senders, mean and vote of the kept updates."""
+    kept = keep_latest_in_window(members, ["receiver", "window_no"]).withColumnRenamed("seq", "msg_seq")
     keys = ["receiver", "window_no"]
     heads = kept.groupBy(*keys).agg(F.first("opened_at").alias("opened_at"),
                                     F.first("opener_seq").alias("opener_msg_seq"),
@@ -157,6 +158,10 @@ def _window_rounds(t: Tables) -> DataFrame:
                     F.coalesce("vote_params", empty_s).alias("vote_params")))
 
 
+def _window_rounds(t: Tables) -> DataFrame:
+    return rounds_from_members(_window_members(t))
+
+
 def param_round_aggregation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Anchored 5-second parameter windows per aggregating node, combined by mean and by vote."""
     return _window_rounds(_tables(spark, data_dir))
