@@ -33,8 +33,9 @@ def validate(weight_updates: DataFrame) -> DataFrame:
         F.col("values").isNull() & F.col("int_values").isNotNull())
     count = F.when(F.col("is_float"), F.size("values")).otherwise(F.size("int_values"))
     per_tensor = (rows.groupBy("update_id", "tensor")
-                  .agg(F.first("sender_node").alias("sender_node"), F.first("receiver_node").alias("receiver_node"),
-                       F.first("shape").alias("shape"), F.count("*").cast("int").alias("chunks"),
+                  .agg(F.min_by("sender_node", "chunk").alias("sender_node"),
+                       F.min_by("receiver_node", "chunk").alias("receiver_node"),
+                       F.min_by("shape", "chunk").alias("shape"), F.count("*").cast("int").alias("chunks"),
                        F.min("chunk").alias("_min"), F.max("chunk").alias("_max"),
                        F.count_distinct("chunk").alias("_distinct"),
                        F.count_distinct("is_float").alias("_kinds"), F.count_distinct("shape").alias("_shapes"),

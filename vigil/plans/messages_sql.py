@@ -179,3 +179,18 @@ SELECT receiver, param, value, votes::INT AS votes FROM (
   SELECT *, row_number() OVER (PARTITION BY receiver, param ORDER BY votes DESC, first_seq) AS rn FROM counts)
 WHERE rn = 1
 """
+
+LABEL_SET_COLLECT_SQL = f"""
+WITH {_DECODED},
+cand AS (SELECT * FROM decoded WHERE kind = 'dataset' AND valid_json AND sender_id IS NOT NULL
+         AND coalesce(label_rows, 0) > 0),
+latest AS (
+  SELECT receiver, sender_id, arg_max(msg_seq, msg_seq) AS msg_seq, arg_max(label_rows, msg_seq) AS label_rows,
+         arg_max(own, msg_seq) AS own
+  FROM cand GROUP BY receiver, sender_id),
+ready AS (
+  SELECT receiver, coalesce(bool_or(own), false)
+         AND count(DISTINCT CASE WHEN NOT coalesce(own, false) THEN sender_id END) >= 2 AS ready
+  FROM latest GROUP BY receiver)
+SELECT l.receiver, l.sender_id, l.msg_seq, l.label_rows, l.own, r.ready FROM latest l JOIN ready r USING (receiver)
+"""
