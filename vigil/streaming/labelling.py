@@ -27,7 +27,7 @@ from vigil.functions.geometry import SKELETON_POINTS
 from vigil.operators.detections import (CAMERA, PERSON_CLASS, PERSON_COLUMNS, SENTINEL_BOX,
                                         SENTINEL_CONFIDENCE, SENTINEL_LABEL, SENTINEL_POINT, SENTINEL_ROI,
                                         evaluate_zones)
-from vigil.operators.fusion import ROW_KEY, fuse_sites, site_rosters
+from vigil.operators.fusion import ANCHOR_DEVICE, ROW_KEY, fuse_sites, site_rosters
 from vigil.operators.labelling import LABELLED_COLUMNS, RAW_COLUMNS, apply_labels
 from vigil.operators.rules import RuleSet, load_rules
 from vigil.session import run_folder
@@ -178,6 +178,16 @@ def fuse_complete(spark: SparkSession, folder: str, rules: RuleSet, rosters: Dat
              .join(rosters.select("site_id", F.explode("roster").alias("device_id")), CAMERA, "right")
              .groupBy("site_id").agg(F.min("seen_to").alias("complete_to"),
                                      F.count(F.when(F.col("seen_to").isNull(), 1)).alias("missing")))
+    if _exists(spark, f"{folder}/fused"):
+        # Anchors up to a site's last fused time are settled; later anchors need peer rows
+        # from one tolerance earlier on.  Only that tail of the label table is read again.
+        done = (spark.read.parquet(f"{folder}/fused").groupBy("site_id")
+                .agg(F.unix_micros(F.max("ts")).alias("_done")))
+        t_us = F.unix_micros("ts")
+        keep = (F.col("_done").isNull()
+                | ((F.col("device_id") == ANCHOR_DEVICE) & (t_us > F.col("_done")))
+                | ((F.col("device_id") != ANCHOR_DEVICE) & (t_us > F.col("_done") - DEFAULT_TOLERANCE_US)))
+        labelled = labelled.join(F.broadcast(done), "site_id", "left").filter(keep).drop("_done")
     fused = fuse_sites(labelled, rosters, rules)
     if not final:
         ready = reach.filter(F.col("missing") == 0).select("site_id", "complete_to")
