@@ -41,7 +41,8 @@ def validate(weight_updates: DataFrame) -> DataFrame:
                        F.count_distinct("is_float").alias("_kinds"), F.count_distinct("shape").alias("_shapes"),
                        F.bool_and(F.coalesce(row_ok, F.lit(False))).alias("_rows_ok"),
                        F.sum(F.coalesce(count, F.lit(0))).alias("_values"),
-                       F.bool_and(F.col("ts").isNotNull()).alias("_has_ts")))
+                       F.bool_and(F.col("ts").isNotNull()).alias("_has_ts"),
+                       F.max("ts").alias("_ts"), F.min("arrival_ts").alias("_arrival")))
     size = F.aggregate("shape", F.lit(1).cast("long"), lambda acc, d: acc * d.cast("long"))
     ok = ((F.col("_min") == 0) & (F.col("_max") == F.col("chunks") - 1) & (F.col("_distinct") == F.col("chunks"))
           & (F.col("_kinds") == 1) & (F.col("_shapes") == 1) & F.col("_rows_ok") & (F.col("_values") == F.col("size")))
@@ -49,16 +50,17 @@ def validate(weight_updates: DataFrame) -> DataFrame:
     w = Window.partitionBy("update_id")
     update_ok = F.bool_and(F.col("ok") & F.col("_has_ts")).over(w)
     return per_tensor.select("update_id", "tensor", "sender_node", "receiver_node", "size", "chunks", "ok",
-                             update_ok.alias("update_ok"))
+                             update_ok.alias("update_ok"), F.col("_ts").alias("ts"),
+                             F.col("_arrival").alias("arrival_ts"))
 
 
 def valid_updates(weight_updates: DataFrame) -> DataFrame:
     """One metadata row per update whose every tensor is complete and consistent."""
-    checks = validate(weight_updates).filter("update_ok").select("update_id").distinct()
-    meta = (weight_updates.groupBy("update_id")
-            .agg(F.first("sender_node").alias("sender_node"), F.first("receiver_node").alias("receiver_node"),
+    return (validate(weight_updates).filter("update_ok")
+            .groupBy("update_id")
+            .agg(F.min_by("sender_node", "tensor").alias("sender_node"),
+                 F.min_by("receiver_node", "tensor").alias("receiver_node"),
                  F.max("ts").alias("ts"), F.min("arrival_ts").alias("arrival_ts")))
-    return meta.join(checks, "update_id", "left_semi")
 
 
 def average(kept: DataFrame, weight_updates: DataFrame, keys: list[str]) -> DataFrame:

@@ -20,7 +20,8 @@ def _tables(spark: SparkSession, data_dir: str) -> Tables:
 
 def weight_update_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered update's tensors checked for completeness and consistency."""
-    return fed.validate(_tables(spark, data_dir).weight_updates)
+    checked = fed.validate(_tables(spark, data_dir).weight_updates)
+    return checked.select("update_id", "tensor", "sender_node", "receiver_node", "size", "chunks", "ok", "update_ok")
 
 
 def federated_average(spark: SparkSession, data_dir: str) -> DataFrame:
