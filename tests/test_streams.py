@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from tests.oracle import _rows
-from vigil.plans import frames, labelling, messages
-from vigil.streaming import alarms, ingest, rounds
+from vigil.plans import federated, frames, labelling, messages
+from vigil.streaming import alarms, ingest, rounds, weights
 from vigil.streaming import labelling as labelling_streams
 from vigil.streaming import messages as message_streams
 
@@ -37,3 +37,7 @@ def test_detection_ingest_stores_each_detection_once(spark, sf001_dir):
     out = ingest.detection_ingest(spark, sf001_dir)
     assert out.count() == out.select("det_id").distinct().count()
     assert out.filter("ts IS NULL").filter("reason = 'null_ts'").count() == out.filter("ts IS NULL").count()
+
+
+def test_weight_round_stream_equals_batch(spark, sf001_dir):
+    assert _same(weights.weight_round_stream(spark, sf001_dir), federated.weight_round_aggregation(spark, sf001_dir))

@@ -1,0 +1,151 @@
+"""Anchored weight-averaging windows over the delivered-update stream.
+
+Chunk rows and discovery announcements are held per receiving node until the
+watermark on arrival time has passed every row of an update; only then is
+the update checked (complete, consistent tensors and a sender time, as in
+``operators.federated.validate``) and, if usable, handed to the same
+anchored-window scan as parameter updates.  Closed windows are emitted with
+their member update ids; the micro-batch sink keeps each sender's latest
+member and averages the members' chunks with the batch operator, reading the
+chunk values back from the delivered files by update id.
+"""
+
+from __future__ import annotations
+
+import json
+import math
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from vigil.operators import federated as fed
+from vigil.operators import roster as ros
+from vigil.operators.rounds import keep_latest_in_window
+from vigil.session import run_folder
+from vigil.sources.tables import read_stream, read_table
+from vigil.streaming.ingest import _exists, _stored_keys
+from vigil.streaming.rounds import ARRIVAL_DELAY, MEMBERS, STATE, _advance, _clean, _emit, _new_state, _save
+from vigil.streaming.runner import drain, start_heartbeats, with_nulls
+
+EVENTS = T.StructType([
+    T.StructField("kind", T.StringType()), T.StructField("receiver", T.StringType()),
+    T.StructField("arrival_ts", T.TimestampType()), T.StructField("seq", T.LongType()),
+    T.StructField("sender_id", T.StringType()), T.StructField("sent_ts", T.DoubleType()),
+    T.StructField("min_peers", T.IntegerType()), T.StructField("tensor", T.StringType()),
+    T.StructField("chunk", T.IntegerType()), T.StructField("is_float", T.BooleanType()),
+    T.StructField("shape_json", T.StringType()), T.StructField("n_values", T.IntegerType()),
+    T.StructField("row_ok", T.BooleanType()), T.StructField("peer", T.StringType())])
+
+
+def _update_ok(rows: list[dict]) -> bool:
+    """Every tensor complete and consistent and every row timed (see ``federated.validate``)."""
+    once = {(r["tensor"], r["chunk"]): r for r in rows}
+    by_tensor: dict[str, list[dict]] = {}
+    for (tensor, _), r in once.items():
+        by_tensor.setdefault(tensor, []).append(r)
+    for parts in by_tensor.values():
+        chunks = sorted(p["chunk"] for p in parts)
+        k = len(chunks)
+        shape = json.loads(min(parts, key=lambda p: p["chunk"])["shape_json"])
+        size = math.prod(shape) if shape else 1
+        if (chunks != list(range(k)) or len({p["is_float"] for p in parts}) != 1
+                or len({p["shape_json"] for p in parts}) != 1 or not all(p["row_ok"] for p in parts)
+                or sum(p["n_values"] or 0 for p in parts) != size):
+            return False
+    return all(r["sent_ts"] is not None for r in once.values())
+
+
+def _weight_windows(key, batches, state):
+    (receiver,) = key
+    if receiver is None:
+        return
+    s = json.loads(state.get[0]) if state.exists else _new_state()
+    for pdf in batches:
+        s["pending"].extend(_clean(rec) for rec in pdf.to_dict("records"))
+    watermark_us = state.getCurrentWatermarkMs() * 1000
+    updates: dict[int, list[dict]] = {}
+    for e in s["pending"]:
+        if e["kind"] == "chunk":
+            updates.setdefault(e["seq"], []).append(e)
+    waiting = [min(r["arrival_us"] for r in rows) for rows in updates.values()
+               if max(r["arrival_us"] for r in rows) >= watermark_us]
+    cutoff = min([watermark_us, *waiting])
+    ready = [e for e in s["pending"] if e["kind"] == "peer" and e["arrival_us"] < cutoff]
+    done = set()
+    for uid, rows in updates.items():
+        first = min(r["arrival_us"] for r in rows)
+        if max(r["arrival_us"] for r in rows) < watermark_us and first < cutoff:
+            done.add(uid)
+            if _update_ok(rows):
+                ready.append({"kind": "update", "seq": uid, "sender_id": rows[0]["sender_id"],
+                              "sent_ts": max(r["sent_ts"] for r in rows), "arrival_us": first,
+                              "min_peers": rows[0]["min_peers"]})
+    s["pending"] = [e for e in s["pending"]
+                    if not ((e["kind"] == "peer" and e["arrival_us"] < cutoff) or e["seq"] in done)]
+    out = _advance(s, ready, min(cutoff, watermark_us), receiver)
+    _save(state, s, [e["arrival_us"] for e in s["pending"]])
+    yield from _emit(out)
+
+
+def weight_members_stream(updates: DataFrame, announcements: DataFrame, topology: DataFrame,
+                          heartbeats: DataFrame) -> DataFrame:
+    nodes = topology.select(F.col("node_id").alias("receiver_node"), "min_peers")
+    row_ok = F.when(F.col("is_float"), F.col("values").isNotNull() & F.col("int_values").isNull()).otherwise(
+        F.col("values").isNull() & F.col("int_values").isNotNull())
+    chunks = (updates.join(F.broadcast(nodes), "receiver_node", "left")
+              .select(F.lit("chunk").alias("kind"), F.col("receiver_node").cast("string").alias("receiver"),
+                      "arrival_ts", F.col("update_id").alias("seq"),
+                      F.col("sender_node").cast("string").alias("sender_id"), F.col("ts").alias("sent_ts"),
+                      "min_peers", "tensor", "chunk", "is_float", F.to_json("shape").alias("shape_json"),
+                      F.coalesce(F.when(F.col("is_float"), F.size("values")).otherwise(F.size("int_values")),
+                                 F.lit(0)).alias("n_values"),
+                      F.coalesce(row_ok, F.lit(False)).alias("row_ok")))
+    peers = (ros.parse_announcements(announcements)
+             .select(F.lit("peer").alias("kind"), F.col("receiver_node").cast("string").alias("receiver"),
+                     "arrival_ts", F.col("ann_seq").alias("seq"),
+                     F.to_json(F.array(*[F.col(c).cast("string") for c in ros.PEER])).alias("peer")))
+    events = with_nulls(chunks, EVENTS).unionByName(with_nulls(peers, EVENTS)).unionByName(heartbeats)
+    return (events.withWatermark("arrival_ts", ARRIVAL_DELAY).groupBy("receiver")
+            .applyInPandasWithState(_weight_windows, MEMBERS, STATE, "append", GroupStateTimeout.EventTimeTimeout))
+
+
+def store_models(members: DataFrame, weight_updates: DataFrame, folder: str) -> None:
+    """Average a micro-batch's closed windows and append the models not yet stored."""
+    m = (members.withColumn("receiver_node", F.col("receiver").cast("long"))
+         .withColumn("sender", F.col("sender_id")))
+    keys = ["receiver_node", "window_no"]
+    kept = keep_latest_in_window(m, keys).select(*keys, F.col("seq").alias("update_id"), "arrival_ts")
+    chunks = weight_updates.join(F.broadcast(kept.select("update_id").distinct()), "update_id", "left_semi")
+    model = fed.average(kept, chunks, keys)
+    stored = _stored_keys(members.sparkSession, f"{folder}/models", keys)
+    if stored is not None:
+        model = model.join(stored.distinct(), keys, "left_anti")
+    model.write.mode("append").partitionBy("window_no").parquet(f"{folder}/models")
+
+
+MODEL_COLUMNS = ["receiver_node", "window_no", "tensor", "chunk", "values", "int_values", "models"]
+
+
+def weight_round_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay delivered updates and announcements as streams through the anchored windows; return the models."""
+    folder = run_folder(spark, "weight_round_stream")
+    hb = f"{folder}/heartbeat"
+    start_heartbeats(spark, hb, EVENTS)
+    topology = read_table(spark, data_dir, "topology")
+    delivered = read_table(spark, data_dir, "weight_updates")
+
+    def build():
+        members = weight_members_stream(read_stream(spark, data_dir, "weight_updates"),
+                                        read_stream(spark, data_dir, "announcements"), topology,
+                                        spark.readStream.schema(EVENTS).parquet(hb))
+        return (members.writeStream.foreachBatch(lambda df, _id: store_models(df, delivered, folder))
+                .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start())
+
+    drain(build, spark, hb, EVENTS, "arrival_ts")
+    if not _exists(spark, f"{folder}/models"):
+        return spark.createDataFrame([], "receiver_node bigint, window_no int, tensor string, chunk int, "
+                                         "values array<float>, int_values array<bigint>, models int")
+    return spark.read.parquet(f"{folder}/models").select(*MODEL_COLUMNS)
