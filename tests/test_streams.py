@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from tests.oracle import _rows
-from vigil.plans import federated, frames, labelling, messages
-from vigil.streaming import alarms, ingest, rounds, weights
+from vigil.plans import evaluation, federated, frames, labelling, messages
+from vigil.streaming import alarms, ingest, rounds, scores, weights
 from vigil.streaming import labelling as labelling_streams
 from vigil.streaming import messages as message_streams
 
@@ -41,3 +41,8 @@ def test_detection_ingest_stores_each_detection_once(spark, sf001_dir):
 
 def test_weight_round_stream_equals_batch(spark, sf001_dir):
     assert _same(weights.weight_round_stream(spark, sf001_dir), federated.weight_round_aggregation(spark, sf001_dir))
+
+
+def test_best_score_stream_equals_batch(spark, sf001_dir):
+    batch = evaluation.best_so_far_gate(spark, sf001_dir).drop("map50")
+    assert _same(scores.best_score_stream(spark, sf001_dir), batch)
