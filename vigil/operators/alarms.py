@@ -23,16 +23,21 @@ from vigil.functions.timefmt import epoch_millis_half_even
 from vigil.operators.detections import (CAMERA, frame_zone_evaluations, frames_once, mark_hits,
                                         person_filter)
 from vigil.operators.sequence import dense_index, none_within, seq_block
+from vigil.session import materialize
 
 CLEAR_LIMIT = 10          # clear evaluations an alarm survives
 OFF_DELAY = CLEAR_LIMIT + 1
 
 
 def indexed_evaluations(frames: DataFrame, zones: DataFrame, detections: DataFrame) -> DataFrame:
-    """Zone evaluations with ``hit`` and their 1-based position ``idx`` per camera."""
+    """Zone evaluations with ``hit`` and their 1-based position ``idx`` per camera.
+
+    The result feeds several joins (hits, OFF targets, period ends), so it is
+    stored once in the checkpoint folder rather than recomputed per branch.
+    """
     marked = mark_hits(frame_zone_evaluations(frames, zones), person_filter(detections))
-    return dense_index(marked.select("frame_seq", "roi_id", *CAMERA, "ts", "hit"), CAMERA,
-                       ["frame_seq", "roi_id"], seq_block("frame_seq"), out="idx")
+    return materialize(dense_index(marked.select("frame_seq", "roi_id", *CAMERA, "ts", "hit"), CAMERA,
+                                   ["frame_seq", "roi_id"], seq_block("frame_seq"), out="idx"))
 
 
 def off_events(evals: DataFrame) -> DataFrame:
@@ -50,7 +55,7 @@ def on_periods(evals: DataFrame) -> DataFrame:
     """Alarm periods: from the hit that turns the alarm on to the evaluation emitting its OFF."""
     hits = evals.filter("hit").select(*CAMERA, "idx", "frame_seq", "ts")
     block = F.floor(F.col("idx") / F.lit(1 << 16)).cast("long")
-    hits = dense_index(hits, CAMERA, ["idx"], block, out="hit_no")
+    hits = materialize(dense_index(hits, CAMERA, ["idx"], block, out="hit_no"))
     starts = none_within(hits, CAMERA, "idx", -OFF_DELAY, -1)
     ends = none_within(hits, CAMERA, "idx", 1, OFF_DELAY)
     starts = dense_index(starts, CAMERA, ["idx"], F.floor(F.col("idx") / F.lit(1 << 16)).cast("long"),

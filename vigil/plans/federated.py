@@ -9,7 +9,7 @@ from vigil.operators import federated as fed
 from vigil.operators import roster as ros
 from vigil.operators.dims import checked_broadcast
 from vigil.operators.rounds import anchored_windows, keep_latest_in_window
-from vigil.session import ensure_utc
+from vigil.session import ensure_utc, materialize
 from vigil.sources.tables import Tables
 
 
@@ -43,7 +43,8 @@ def weight_quorum(updates: DataFrame, roster: DataFrame, topology: DataFrame) ->
 
 
 def _round_members(t: Tables) -> DataFrame:
-    updates = fed.valid_updates(t.weight_updates)
+    # Update metadata feeds the quorum gate, the window scan and the member join: store it once.
+    updates = materialize(fed.valid_updates(t.weight_updates))
     gate = weight_quorum(updates, ros.build_roster(t.announcements), t.topology)
     meta = (updates.join(gate, "update_id", "left")
             .select("receiver_node", F.col("update_id").alias("seq"),
@@ -56,7 +57,7 @@ def _round_members(t: Tables) -> DataFrame:
 
 
 def _round_models(t: Tables) -> DataFrame:
-    kept = keep_latest_in_window(_round_members(t), ["receiver_node", "window_no"])
+    kept = materialize(keep_latest_in_window(_round_members(t), ["receiver_node", "window_no"]))
     kept = kept.select("receiver_node", "window_no", "opened_at", F.col("seq").alias("update_id"), "arrival_ts")
     keys = ["receiver_node", "window_no"]
     model = fed.average(kept, t.weight_updates, keys)

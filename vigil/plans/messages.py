@@ -9,7 +9,7 @@ from vigil.functions.grid import adaptive_candidates
 from vigil.operators import messages as msg
 from vigil.operators import roster as ros
 from vigil.operators.rounds import anchored_windows, keep_latest_in_window
-from vigil.session import ensure_utc
+from vigil.session import ensure_utc, materialize
 from vigil.sources.tables import Tables
 
 PERCENTILE_ACCURACY = 10_000
@@ -118,7 +118,8 @@ def param_vote(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _window_members(t: Tables) -> DataFrame:
     """Parameter updates assigned to their receiver's anchored windows."""
-    updates = msg.parameter_updates(t.messages)
+    # The decoded updates feed the gate, the window scan and the member join: store them once.
+    updates = materialize(msg.parameter_updates(t.messages))
     gate = ros.quorum_gate(updates, ros.build_roster(t.announcements), t.topology).select("msg_seq", "passed")
     meta = (updates.join(gate, "msg_seq", "left")
             .select("receiver", F.col("msg_seq").alias("seq"), F.unix_micros("arrival_ts").alias("arrival_us"),
