@@ -8,9 +8,10 @@ over the 101 recall levels 0, 0.01, ..., 1 of the best precision at a recall
 at or above the level.  The model's map50 is the mean AP over the classes
 that have ground truth on its node.
 
-Matching only interacts inside one (model, image, class), so the greedy pass
-runs per such small group on the candidate pairs with IoU >= 0.5; ranking,
-precision, recall and the 101-level sum are Spark window and aggregate work.
+Matching only interacts inside one (model, image, class); the greedy pass
+runs in pandas per model on its candidate pairs with IoU >= 0.5 (bounded by
+the model's validation predictions), while ranking, precision, recall and
+the 101-level sum are Spark window and aggregate work.
 """
 
 from __future__ import annotations
@@ -41,37 +42,42 @@ _MATCH_SCHEMA = T.StructType([T.StructField("pred_id", T.LongType()), T.StructFi
 
 
 def _greedy(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Greedy one-to-one matching of one (model, image, class) group's candidate pairs."""
-    pdf = pdf.sort_values(["score", "pred_id", "iou", "ann_id"], ascending=[False, True, False, True],
-                          kind="stable")
+    """Greedy one-to-one matching of candidate pairs, independently per (image, class).
+
+    Within an image and class, predictions are taken by score (ties lower
+    pred_id); each takes its best-IoU box (ties lower ann_id) among boxes not
+    yet taken.  Only pairs with IoU >= 0.5 are present, so a prediction whose
+    candidates are all taken is a false positive.
+    """
+    pdf = pdf.sort_values(["image_id", "class_id", "score", "pred_id", "iou", "ann_id"],
+                          ascending=[True, True, False, True, False, True], kind="stable")
     taken: set = set()
     done: set = set()
     out_p, out_a = [], []
-    for pred, ann in zip(pdf["pred_id"].tolist(), pdf["ann_id"].tolist()):
-        if pred in done or ann in taken:
+    for image, cls, pred, ann in zip(pdf["image_id"].tolist(), pdf["class_id"].tolist(),
+                                     pdf["pred_id"].tolist(), pdf["ann_id"].tolist()):
+        if pred in done or (image, cls, ann) in taken:
             continue
         done.add(pred)
-        taken.add(ann)
+        taken.add((image, cls, ann))
         out_p.append(pred)
         out_a.append(ann)
     return pd.DataFrame({"pred_id": pd.Series(out_p, dtype="int64"), "ann_id": pd.Series(out_a, dtype="int64")})
 
 
 def match_predictions(predictions: DataFrame, annotations: DataFrame) -> DataFrame:
-    """Predictions with ``tp`` (matched to a ground-truth box at IoU >= 0.5)."""
+    """Predictions with ``tp`` (matched to a ground-truth box at IoU >= 0.5).
+
+    Candidate pairs (same node, image and class, IoU >= 0.5) are built with an
+    equi-join; the greedy pass runs per model on its candidate pairs only.
+    """
     gt = annotations.select("ann_id", "node_id", "image_id", "class_id",
                             *[F.col(c).alias(f"g_{c}") for c in ("cx", "cy", "w", "h")])
     pairs = (predictions.join(gt, ["node_id", "image_id", "class_id"])
              .withColumn("iou", iou(_corners(""), _corners("g_")))
              .filter(F.col("iou") >= IOU_THRESHOLD)
              .select("model_id", "image_id", "class_id", "pred_id", "score", "ann_id", "iou"))
-
-    def per_group(pdf):
-        # Within a prediction, candidates are tried best IoU first; taken boxes are skipped,
-        # which is the same as taking the best still unmatched box.
-        return _greedy(pdf)
-
-    matched = pairs.groupBy("model_id", "image_id", "class_id").applyInPandas(per_group, schema=_MATCH_SCHEMA)
+    matched = pairs.groupBy("model_id").applyInPandas(_greedy, schema=_MATCH_SCHEMA)
     return (predictions.join(matched, "pred_id", "left")
             .withColumn("tp", F.col("ann_id").isNotNull()).drop("ann_id"))
 
