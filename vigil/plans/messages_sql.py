@@ -194,3 +194,23 @@ ready AS (
   FROM latest GROUP BY receiver)
 SELECT l.receiver, l.sender_id, l.msg_seq, l.label_rows, l.own, r.ready FROM latest l JOIN ready r USING (receiver)
 """
+
+LABELLED_HISTORY_SQL = f"""
+WITH {_DECODED},
+cand AS (SELECT * FROM decoded WHERE kind = 'dataset' AND valid_json AND sender_id IS NOT NULL
+         AND coalesce(label_rows, 0) > 0),
+chosen AS (
+  SELECT receiver, sender_id, arg_max(payload, msg_seq) AS payload, arg_max(label_rows, msg_seq) AS n
+  FROM cand GROUP BY receiver, sender_id),
+entries AS (
+  SELECT receiver, sender_id, unnest(range(n)) AS position, payload FROM chosen),
+parsed AS (
+  SELECT receiver, sender_id, position::INT AS position,
+         json_extract(payload, '$.labelled_df[' || position || ']') AS entry
+  FROM entries)
+SELECT receiver, sender_id, position,
+       strptime(json_extract_string(entry, '$.ts') || '+00:00', '%Y-%m-%d %H:%M:%S.%f%z') AS ts,
+       map_from_entries(list_sort(list_transform(list_filter(json_keys(entry), lambda k: k <> 'ts'),
+           lambda k: {{'key': k, 'value': TRY_CAST(json_extract_string(entry, '$."' || k || '"') AS INT)}}))) AS flags
+FROM parsed
+"""
