@@ -63,9 +63,14 @@ def materialize(df):
 
     Used where one intermediate feeds several branches of a plan (Spark would
     otherwise compute it once per branch) and to cut long lineages.  The copy
-    is a reliable checkpoint, so losing an executor does not lose it.
+    is a reliable checkpoint, so losing an executor does not lose it.  Without
+    a configured shared folder the plan is left as it is: same rows, more work.
     """
-    sc = df.sparkSession.sparkContext
+    spark = df.sparkSession
+    sc = spark.sparkContext
     if not sc.getCheckpointDir():
-        sc.setCheckpointDir(checkpoint_root(df.sparkSession))
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root:
+            return df
+        sc.setCheckpointDir(root)
     return df.checkpoint(eager=True)
