@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from vigil.functions.grid import adaptive_candidates
@@ -158,3 +160,16 @@ def test_target_resolution_keeps_order_and_drops_unknown(spark):
                                   "receiver_node long, ip string, port int, node_id long, device_id string")
     got = [(r.position, r.target_node) for r in roster.resolve_targets(topo, peers).orderBy("position").collect()]
     assert got == [(0, 2), (2, 1)]
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd_dir"])
+def test_zone_carry_forward_matches_range_join(spark, folder, request):
+    from vigil.operators.detections import CAMERA, evaluate_zones, frames_once
+    from vigil.sources.tables import read_table
+    sf01 = request.getfixturevalue(folder)
+    f = frames_once(read_table(spark, sf01, "frames")).filter("ts IS NOT NULL").select(
+        "frame_seq", *CAMERA, "ts", "width", "height")
+    zones = read_table(spark, sf01, "zones")
+    a = sorted(tuple(r) for r in evaluate_zones(f, zones, many_uploads=False).collect())
+    b = sorted(tuple(r) for r in evaluate_zones(f, zones, many_uploads=True).collect())
+    assert a == b and len(a) > 0

@@ -78,19 +78,72 @@ def frame_zone_evaluations(frames: DataFrame, zones: DataFrame) -> DataFrame:
     return evaluate_zones(f, zones)
 
 
-def evaluate_zones(f: DataFrame, zones: DataFrame) -> DataFrame:
-    """Zone evaluations of frame rows (frame_seq, camera, ts, width, height); works on streams too."""
-    versions = zone_versions(zones)
-    rows = zones.select("upload_id", F.col("roi_id").alias("z_roi"), F.col("x1").alias("z_x1"),
+# Uploads per camera up to which every frame is matched against all of its camera's uploads.
+RANGE_JOIN_MAX_UPLOADS = 64
+HOUR_US = 3_600_000_000
+
+
+def _zone_rows(zones: DataFrame) -> DataFrame:
+    return zones.select("upload_id", F.col("roi_id").alias("z_roi"), F.col("x1").alias("z_x1"),
                         F.col("x2").alias("z_x2"), F.col("y1").alias("z_y1"), F.col("y2").alias("z_y2"))
-    in_force = versions.join(rows, "upload_id").select(
+
+
+def _in_force_by_range(f: DataFrame, zones: DataFrame) -> DataFrame:
+    """Frames joined to their camera's zone rows in force, by a broadcast range join."""
+    in_force = zone_versions(zones).join(_zone_rows(zones), "upload_id").select(
         F.col("site_id").alias("z_site"), F.col("device_id").alias("z_device"),
         "valid_from", "valid_to", "upload_id", "z_roi", "z_x1", "z_x2", "z_y1", "z_y2")
     dim = checked_broadcast(in_force)
     cond = ((f["site_id"] == dim["z_site"]) & (f["device_id"] == dim["z_device"])
             & (dim["valid_from"] <= f["ts"])
             & (dim["valid_to"].isNull() | (f["ts"] < dim["valid_to"])))
-    joined = f.join(dim, cond, "left")
+    return f.join(dim, cond, "left")
+
+
+def _in_force_by_carry(f: DataFrame, zones: DataFrame) -> DataFrame:
+    """Frames joined to their camera's zone rows in force, carrying the latest upload forward in time.
+
+    Uploads are numbered per camera in (uploaded_at, upload_id) order and merged
+    with the frames in time order (an upload before a frame at the same
+    instant); the blockwise running maximum gives each frame the number of the
+    upload in force, and an equi-join fetches its zones.
+    """
+    from vigil.operators.sequence import prior_max
+    versions = zone_versions(zones)
+    numbered = versions.withColumn(
+        "v_no", F.row_number().over(Window.partitionBy(*CAMERA).orderBy("valid_from", "upload_id")))
+    events = (f.select(*CAMERA, (F.unix_micros("ts") * 2 + 1).alias("_key"), "frame_seq",
+                       F.lit(None).cast("int").alias("v_no"))
+              .unionByName(numbered.select(*CAMERA, (F.unix_micros("valid_from") * 2).alias("_key"),
+                                           F.lit(None).cast("long").alias("frame_seq"), "v_no")))
+    block = F.floor(F.col("_key") / F.lit(2 * HOUR_US)).cast("long")
+    carried = (prior_max(events, CAMERA, "_key", "v_no", block, out="in_force")
+               .filter(F.col("frame_seq").isNotNull()).select("frame_seq", "in_force"))
+    dim = checked_broadcast(numbered.join(_zone_rows(zones), "upload_id").select(
+        F.col("site_id").alias("z_site"), F.col("device_id").alias("z_device"), "v_no", "upload_id",
+        "z_roi", "z_x1", "z_x2", "z_y1", "z_y2"))
+    with_no = f.join(carried, "frame_seq", "left")
+    cond = ((with_no["site_id"] == dim["z_site"]) & (with_no["device_id"] == dim["z_device"])
+            & (with_no["in_force"] == dim["v_no"]))
+    return with_no.join(dim, cond, "left")
+
+
+def _many_uploads(zones: DataFrame) -> bool:
+    per_camera = zones.groupBy(*CAMERA).agg(F.count_distinct("upload_id").alias("n"))
+    return per_camera.filter(F.col("n") > RANGE_JOIN_MAX_UPLOADS).limit(1).count() > 0
+
+
+def evaluate_zones(f: DataFrame, zones: DataFrame, many_uploads: bool | None = None) -> DataFrame:
+    """Zone evaluations of frame rows (frame_seq, camera, ts, width, height); works on streams too.
+
+    Cameras normally upload a few zone sets, so each frame is range-joined
+    against its camera's uploads from a broadcast table (no shuffle of the
+    frames).  When some camera has many uploads the latest one is carried
+    forward in time instead, so the work per frame stays constant.
+    """
+    if many_uploads is None:
+        many_uploads = not f.isStreaming and _many_uploads(zones)
+    joined = _in_force_by_carry(f, zones) if many_uploads else _in_force_by_range(f, zones)
     edges = clamp_zone(F.col("z_x1"), F.col("z_x2"), F.col("z_y1"), F.col("z_y2"),
                        F.col("width"), F.col("height"))
     no_zone = F.col("upload_id").isNull()
