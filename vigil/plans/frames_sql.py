@@ -120,3 +120,12 @@ SELECT p.site_id, p.device_id, p.period_no::INT AS period_no, p.start_frame_seq,
        ix.frame_seq AS end_frame_seq, ix.ts AS ended_at, p.hits
 FROM p LEFT JOIN ix ON ix.site_id = p.site_id AND ix.device_id = p.device_id AND ix.idx = p.end_hit + 11
 """
+
+ALARM_EVENTS_SQL = f"""
+WITH {_BASE}, {_ON}, {_EVAL_ORDER},
+tele AS (
+  SELECT frame_seq, true AS status, polygon_id, roi_id, site_id, device_id, ts FROM on_ev
+  UNION ALL
+  SELECT frame_seq, false, NULL::INT, roi_id, site_id, device_id, ts FROM off_ev)
+SELECT *, round_even(epoch_us(ts) / 1000.0, 0)::BIGINT AS ts_ms FROM tele
+"""

@@ -214,3 +214,5 @@ SELECT receiver, sender_id, position,
            lambda k: {{'key': k, 'value': TRY_CAST(json_extract_string(entry, '$."' || k || '"') AS INT)}}))) AS flags
 FROM parsed
 """
+
+STALE_FILTER_KEPT_SQL = f"WITH {_DECODED} SELECT msg_seq, receiver, sender_id, sent_ts FROM stale WHERE kept"

@@ -83,8 +83,8 @@ def alarm_events_stream(frames: DataFrame, detections: DataFrame, zones: DataFra
     f = frames.filter(F.col("ts").isNotNull()).select("frame_seq", *CAMERA, "ts", "width", "height")
     frame_rows = with_nulls(f.withColumn("kind", F.lit("frame")), EVENTS)
     evals = with_nulls(evaluate_zones(f, zones).withColumn("kind", F.lit("eval")), EVENTS)
-    persons = detections.filter((F.col("class_id") == PERSON_CLASS) & F.col("keypoints").isNotNull()
-                                & F.col("ts").isNotNull())
+    # Persons are attached to their frame by frame_seq; one missing its own time still counts.
+    persons = detections.filter((F.col("class_id") == PERSON_CLASS) & F.col("keypoints").isNotNull())
     person_rows = with_nulls(persons.withColumn("kind", F.lit("person")), EVENTS)
     events = frame_rows.unionByName(evals).unionByName(person_rows).unionByName(heartbeats)
     return (events.withWatermark("ts", COMPLETENESS_DELAY)

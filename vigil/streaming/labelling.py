@@ -78,8 +78,8 @@ def raw_rows_stream(frames: DataFrame, detections: DataFrame, zones: DataFrame,
                     heartbeats: DataFrame) -> DataFrame:
     """The labeller's raw rows (persons now, sentinels once their frame is complete) as a stream."""
     f = frames.filter(F.col("ts").isNotNull()).select("frame_seq", *CAMERA, "ts", "width", "height")
-    persons = detections.filter((F.col("class_id") == PERSON_CLASS) & F.col("keypoints").isNotNull()
-                                & F.col("ts").isNotNull())
+    # Persons are attached to their frame by frame_seq; one missing its own time still counts.
+    persons = detections.filter((F.col("class_id") == PERSON_CLASS) & F.col("keypoints").isNotNull())
     events = (with_nulls(f.withColumn("kind", F.lit("frame")), EVENTS)
               .unionByName(with_nulls(evaluate_zones(f, zones).withColumn("kind", F.lit("eval")), EVENTS))
               .unionByName(with_nulls(persons.withColumn("kind", F.lit("person")), EVENTS))
@@ -99,7 +99,7 @@ def raw_rows_stream(frames: DataFrame, detections: DataFrame, zones: DataFrame,
         F.when(is_sentinel, points).alias("keypoints"),
         *[F.when(is_sentinel, F.lit(SENTINEL_BOX)).alias(c) for c in ("box_x1", "box_y1", "box_x2", "box_y2")],
         "complete_to")
-    people = (persons.select(*PERSON_COLUMNS).withColumn("zone", F.col("roi_id"))
+    people = (persons.filter(F.col("ts").isNotNull()).select(*PERSON_COLUMNS).withColumn("zone", F.col("roi_id"))
               .withColumn("complete_to", F.lit(None).cast("timestamp")))
     cols = [*RAW_COLUMNS, "complete_to"]
     return people.select(*cols).unionByName(keyed.select(*cols))
