@@ -216,3 +216,63 @@ FROM parsed
 """
 
 STALE_FILTER_KEPT_SQL = f"WITH {_DECODED} SELECT msg_seq, receiver, sender_id, sent_ts FROM stale WHERE kept"
+
+LABEL_SET_FUSION_SQL = f"""
+WITH {_DECODED},
+cand AS (SELECT * FROM decoded WHERE kind = 'dataset' AND valid_json AND sender_id IS NOT NULL
+         AND coalesce(label_rows, 0) > 0),
+chosen AS (
+  SELECT receiver, sender_id, arg_max(payload, msg_seq) AS payload, arg_max(label_rows, msg_seq) AS n,
+         arg_max(own, msg_seq) AS own
+  FROM cand GROUP BY receiver, sender_id),
+ready AS (
+  SELECT receiver FROM chosen GROUP BY receiver
+  HAVING coalesce(bool_or(own), false) AND count(DISTINCT CASE WHEN NOT coalesce(own, false) THEN sender_id END) >= 2),
+entries AS (
+  SELECT c.receiver, c.sender_id, c.own, unnest(range(c.n)) AS position, c.payload
+  FROM chosen c JOIN ready USING (receiver)),
+parsed AS (
+  SELECT receiver, sender_id, own, position::INT AS position,
+         json_extract(payload, '$.labelled_df[' || position || ']') AS entry
+  FROM entries),
+hist AS (
+  SELECT receiver, sender_id, own, position,
+         strptime(json_extract_string(entry, '$.ts') || '+00:00', '%Y-%m-%d %H:%M:%S.%f%z') AS ts,
+         map_from_entries(list_transform(list_filter(json_keys(entry), lambda k: k <> 'ts'),
+             lambda k: {{'key': k, 'value': TRY_CAST(json_extract_string(entry, '$."' || k || '"') AS INT)}})) AS flags
+  FROM parsed),
+roster AS (SELECT receiver, list(DISTINCT sender_id ORDER BY sender_id) AS roster,
+                  count(DISTINCT sender_id) - 1 AS n_peers FROM hist GROUP BY receiver),
+pairs AS (
+  SELECT l.receiver, l.position, l.ts AS lts, l.flags AS lflags, r.sender_id AS rdev, r.position AS rp,
+         r.flags AS rflags, epoch_us(r.ts) - epoch_us(l.ts) AS dt
+  FROM hist l JOIN hist r ON r.receiver = l.receiver AND l.own AND NOT r.own
+   AND abs(epoch_us(r.ts) - epoch_us(l.ts)) <= 500000),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY receiver, position, rdev
+      ORDER BY abs(dt), dt > 0, CASE WHEN dt <= 0 THEN rp END DESC NULLS LAST,
+               CASE WHEN dt > 0 THEN rp END ASC NULLS FIRST) AS rn
+  FROM pairs),
+matched AS (SELECT * FROM ranked WHERE rn = 1),
+per_anchor AS (
+  SELECT receiver, position, any_value(lts) AS ts, any_value(lflags) AS lflags, count(*) AS peers,
+         flatten(list(map_entries(rflags))) AS peer_entries
+  FROM matched GROUP BY receiver, position),
+fused0 AS (
+  SELECT p.receiver, p.position, p.ts, o.roster,
+         map_from_entries(list_sort(list_concat(map_entries(p.lflags), p.peer_entries))) AS flags
+  FROM per_anchor p JOIN roster o USING (receiver) WHERE p.peers = o.n_peers),
+gr AS (SELECT rule_id, nome, label, prioridade, device_flags FROM safety_rules
+       WHERE scope = 'global' AND prioridade < 999),
+gm AS (
+  SELECT f.receiver, f.position, gr.nome, gr.prioridade, gr.rule_id
+  FROM fused0 f CROSS JOIN gr
+  WHERE coalesce(list_bool_and(list_transform(map_entries(gr.device_flags),
+          lambda e: list_contains(f.roster, e.key)
+                    AND (e.value IS NULL OR coalesce(f.flags[gr.label || '_' || e.key], 0) = e.value))), true)),
+status AS (
+  SELECT receiver, position, arg_min(nome, {{'p': prioridade, 'r': rule_id}}) AS nome
+  FROM gm GROUP BY receiver, position)
+SELECT f.receiver, f.position, f.ts, f.flags, coalesce(s.nome, 'SAFE') AS global_status
+FROM fused0 f LEFT JOIN status s USING (receiver, position)
+"""
