@@ -100,6 +100,15 @@ def mixed_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", so
             .union(numbered.where("size = 0").select(*columns, F.lit(0).cast("long"))))
 
 
+def mixed(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
+    """The mix itself: every row of ``docs`` as often as it is taken."""
+    size = F.regexp_count(empty_text(text), F.lit(WORD)).cast("long")
+    taken = (mixed_copies(docs, doc_id, text, source).where("copies > 0").groupBy("doc_id", "source", "size").agg(F.max("copies").alias("copies")))
+    rows = docs.select(F.struct("*").alias("_row"), docs[doc_id].alias("_id"), docs[source].alias("_source"), size.alias("_size"))
+    match = F.col("_id").eqNullSafe(F.col("doc_id")) & F.col("_source").eqNullSafe(F.col("source")) & (F.col("_size") == F.col("size"))
+    return rows.join(taken, match).select("_row", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("_row.*")
+
+
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, target of the source, and words taken, of every document."""
     return (mixed_copies(read_table(spark, data_dir, "documents"))

@@ -23,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -189,7 +189,7 @@ def text_links(rows: DataFrame, least: float) -> DataFrame:
 
 def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY, doc_id: str = "doc_id",
                            text: str = "text") -> DataFrame:
-    """Every row's ``doc_id``, text ``key`` and ``class_id``: the least doc_id among its near duplicates."""
+    """Every row's ``doc_id``, text ``key``, class ``label`` (null without words) and ``class_id``, its least doc_id."""
     rows = docs.select(docs[doc_id].alias("doc_id"), empty_text(text).alias("text"))
     rows = stored(sketches(rows.withColumn("key", F.unhex(F.md5("text")))))
     worded = rows.where(F.size("bands") > 0)
@@ -197,8 +197,22 @@ def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY, doc_id: s
     labelled = (worded.select("doc_id", "key").join(labels, "key", "left")
                 .select("doc_id", "key", F.coalesce("label", "key").alias("label")))
     firsts = labelled.groupBy("label").agg(F.min("doc_id").alias("class_id"))
-    alone = rows.where(F.size("bands") == 0).select("doc_id", "key", F.col("doc_id").alias("class_id"))
-    return labelled.join(firsts, "label").select("doc_id", "key", "class_id").union(alone)
+    alone = rows.where(F.size("bands") == 0).select("doc_id", "key", F.lit(None).cast("binary").alias("label"), F.col("doc_id").alias("class_id"))
+    return labelled.join(firsts, "label").select("doc_id", "key", "label", "class_id").union(alone)
+
+
+def one_of_each(docs: DataFrame, least: float = SIMILARITY, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows of ``docs`` without near duplicates: the least doc_id of each class stays, texts without words all do."""
+    found = near_duplicate_classes(docs, least, doc_id, text)
+    first = (found.where("label is not null").groupBy("label").agg(F.min(F.struct(F.col("doc_id").isNull().alias("_n"), "doc_id", "key")).alias("f"))
+             .select(F.col("f.doc_id").alias("_id"), F.col("f.key").alias("_key")))
+    rows = docs.select(F.struct("*").alias("_row"), docs[doc_id].alias("_doc"), F.unhex(F.md5(empty_text(text))).alias("_text"),
+                       empty_text(text).rlike(r"[^\x20\x09-\x0D]").alias("_worded"))
+    chosen = rows.where("_worded").join(first, F.col("_text").eqNullSafe(F.col("_key")) & F.col("_doc").eqNullSafe(F.col("_id")))
+    # Repeated rows share id and text: one of them stays.
+    turn = F.row_number().over(Window.partitionBy("_text", "_doc").orderBy(F.lit(0)))
+    return (chosen.withColumn("_turn", turn).where("_turn = 1").select("_row.*")
+            .union(rows.where("not _worded").select("_row.*")))
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -121,6 +121,14 @@ def quality_verdicts(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id"
             .drop("_words", "_hashes", "_next", "_ratios", "_total"))
 
 
+def kept_documents(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows of ``docs`` that pass, with their own columns."""
+    rows = docs.select(F.struct("*").alias("_row"), docs[doc_id].alias(doc_id), docs[text].alias(text))
+    judged = quality_verdicts(rows, trusted, doc_id, text)
+    # A filter on the verdict would be pushed down and repeat all the expressions behind it.
+    return judged.select(F.explode(F.when(F.col("kept"), F.array("_row"))).alias("_row")).select("_row.*")
+
+
 def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and verdict for every document, with the texts labelled good as trusted target."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")

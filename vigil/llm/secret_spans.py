@@ -16,9 +16,11 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from vigil.llm.tables import by_slice, empty_text, read_table, stored
 
@@ -161,16 +163,17 @@ def model_spans(window: str, file_bits: int, weights: tuple[np.ndarray, np.ndarr
     return [(a, b) for a, b in out if b - a >= LEAST_SECRET and MARK.search(window, a, b)]
 
 
+def scan_text(text: str) -> tuple[list[list[int]], list[dict], int]:
+    """What the patterns find in a text, the windows the random field will read, and the text's features."""
+    base, cuts = [[*x] for x in base_spans(text)], marked_windows(text)
+    bits = (1 if cuts and KEYWORD.search(text) else 0) | (2 if len(cuts) * 200 > len(text) else 0)
+    return base, [{"at": s, "part": text[s:e]} for s, e in cuts], bits
+
+
 def scan(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One pass over the texts: what the patterns find, and the windows the random field will read."""
     def work(b: pa.RecordBatch) -> pa.RecordBatch:
-        base, windows, bits = [], [], []
-        for x in b.column("text").to_pylist():
-            found = base_spans(x)
-            base.append([[s, k, e, v] for s, k, e, v in found])
-            cuts = marked_windows(x)
-            windows.append([{"at": s, "part": x[s:e]} for s, e in cuts])
-            bits.append((1 if cuts and KEYWORD.search(x) else 0) | (2 if len(cuts) * 200 > len(x) else 0))
+        base, windows, bits = zip(*map(scan_text, b.column("text").to_pylist()))
         return pa.RecordBatch.from_arrays([
             b.column("doc_id"), pa.array(base, pa.list_(pa.list_(pa.int64()))),
             pa.array(windows, pa.list_(pa.struct([("at", pa.int64()), ("part", pa.string())]))),
@@ -192,6 +195,17 @@ def fit_on(scanned: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return fit([(r["part"], r["bits"], [tuple(s) for s in r["secrets"]]) for r in rows])
 
 
+def text_spans(base: list[list[int]], windows: list[dict], bits: int, weights: tuple[np.ndarray, np.ndarray]) -> list[list[int]]:
+    """(start, kind, end) of all secrets of a text; the random field adds spans beside those of the patterns."""
+    spans = [[s, k, e] for s, k, e, _ in base]
+    for w in windows:
+        for s, e in model_spans(w["part"], bits, weights):
+            s, e = s + w["at"], e + w["at"]
+            if all(e <= x or s >= y for x, _, y, _ in base):
+                spans.append([s, KINDS.index("model"), e])
+    return sorted(spans)
+
+
 def secret_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Columns ``doc_id`` and ``found``: (start, kind, end) of all secrets, by start, then kind."""
     scanned = stored(scan(docs, doc_id, text))
@@ -199,21 +213,30 @@ def secret_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            found = []
-            for base, windows, bits in zip(*(b.column(c).to_pylist() for c in ("base", "windows", "bits"))):
-                spans = [(s, k, e) for s, k, e, _ in base]
-                for w in windows:
-                    for s, e in model_spans(w["part"], bits, weights.value):
-                        s, e = s + w["at"], e + w["at"]
-                        if all(e <= x or s >= y for x, _, y, _ in base):
-                            spans.append((s, KINDS.index("model"), e))
-                found.append([list(x) for x in sorted(spans)])
+            rows = zip(*(b.column(c).to_pylist() for c in ("base", "windows", "bits")))
+            found = [text_spans(*row, weights.value) for row in rows]
             yield pa.RecordBatch.from_arrays([b.column("doc_id"), pa.array(found, pa.list_(pa.list_(pa.int64())))], ["doc_id", "found"])
 
     kind = scanned.schema["doc_id"].dataType.simpleString()
     return scanned.mapInArrow(work, f"doc_id {kind}, found array<array<long>>")
 
 
+def without_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
+    """``docs`` with every secret in ``text`` replaced by a fixed word; null texts stay null."""
+    scanned = stored(scan(docs.select(F.lit(0).alias("_id"), text), "_id", text))
+    weights = docs.sparkSession.sparkContext.broadcast(fit_on(scanned))
+
+    @F.pandas_udf(StringType())
+    def cleaned(texts: pd.Series) -> pd.Series:
+        def one(x: str | None) -> str | None:
+            if not x:
+                return x
+            spans = text_spans(*scan_text(x), weights.value)
+            return redact(x, [(s, e) for s, _, e in spans]) if spans else x
+        return texts.map(one)
+    return docs.withColumn(text, cleaned(text))
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, digest and list of the secrets of every document."""
     names = "array('assign', 'access', 'hex', 'model')"
