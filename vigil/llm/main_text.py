@@ -87,19 +87,22 @@ class Lines(HTMLParser):
 
 
 def content_lines(ratios: np.ndarray) -> np.ndarray:
-    """True for the lines from the first to the last whose smoothed ratio is in the high cluster."""
+    """True for the lines from the first to the last whose smoothed ratio is in the high cluster.
+
+    The low cluster reaches up to a third of the high one's mean at most: pages may be all content.
+    """
     reach = np.arange(-3, 4)
     kernel = np.exp(-reach ** 2 / (2 * SMOOTHING ** 2))
-    smooth = np.convolve(ratios, kernel / kernel.sum(), mode="full")[3:3 + len(ratios)]
-    threshold = smooth.mean()
+    spread = lambda x: np.convolve(x, kernel, mode="full")[3:3 + len(x)]
+    smooth = spread(ratios) / spread(np.ones(len(ratios)))
+    high = smooth >= smooth.mean()
     for _ in range(20):
-        high = smooth >= threshold
-        if high.all() or not high.any():
+        if high.all():
             break
-        threshold, before = (smooth[high].mean() + smooth[~high].mean()) / 2, threshold
-        if threshold == before:
+        high, before = smooth >= (smooth[high].mean() + smooth[~high].mean()) / 2, high
+        if (high == before).all():
             break
-    found = np.flatnonzero(smooth >= min(threshold, smooth.max()))
+    found = np.flatnonzero(high | (smooth >= smooth[high].mean() / 3))
     place = np.arange(len(ratios))
     return (place >= found[0]) & (place <= found[-1])
 

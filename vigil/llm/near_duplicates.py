@@ -152,7 +152,7 @@ def linked(pairs: DataFrame, elements: DataFrame, least: float) -> DataFrame:
     """Pairs (a, b) of text keys whose exact similarity is at least ``least``."""
     one = elements.select(F.col("key").alias("a"), F.col("elements").alias("_a"))
     two = elements.select(F.col("key").alias("b"), F.col("elements").alias("_b"))
-    return pairs.join(one, "a").join(two, "b").where(jaccard("_a", "_b") >= least).select("a", "b")
+    return pairs.join(one.hint("merge"), "a").join(two.hint("merge"), "b").where(jaccard("_a", "_b") >= least).select("a", "b")
 
 
 def text_links(rows: DataFrame, least: float) -> DataFrame:
@@ -160,7 +160,7 @@ def text_links(rows: DataFrame, least: float) -> DataFrame:
     nodes = rows.groupBy("key").agg(F.first("bands").alias("bands"))
     buckets = nodes.select("key", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").count().where("count > 1").select("bucket")
-    members = stored(buckets.join(shared, "bucket").select("key", "bucket"))
+    members = stored(buckets.join(shared.hint("merge"), "bucket").select("key", "bucket"))
     nodes = stored(members.select("key").distinct())
     elements = stored(rows.join(nodes, "key", "left_semi").groupBy("key").agg(F.first("elements").alias("elements")))
     links, labels, spread = None, None, 1
@@ -168,20 +168,20 @@ def text_links(rows: DataFrame, least: float) -> DataFrame:
         # A bucket's pivots: the least member of each of ``spread`` hashed shares.
         share = F.pmod(F.xxhash64("key", F.lit(spread)), F.lit(spread))
         pivots = stored(members.groupBy("bucket", share.alias("_s")).agg(F.min("key").alias("pivot")).select("bucket", "pivot"))
-        pairs = (members.join(pivots, "bucket").where("key != pivot")
+        pairs = (members.join(pivots.hint("merge"), "bucket").where("key != pivot")
                  .select(F.least("key", "pivot").alias("a"), F.greatest("key", "pivot").alias("b")).distinct())
         if links is not None:  # members of one class need no further link
-            pairs = (pairs.join(labels.select(F.col("key").alias("a"), F.col("label").alias("_a")), "a")
-                     .join(labels.select(F.col("key").alias("b"), F.col("label").alias("_b")), "b")
+            pairs = (pairs.join(labels.select(F.col("key").alias("a"), F.col("label").alias("_a")).hint("merge"), "a")
+                     .join(labels.select(F.col("key").alias("b"), F.col("label").alias("_b")).hint("merge"), "b")
                      .where("_a != _b").select("a", "b"))
         found = linked(pairs, elements, least)
         links = stored(found if links is None else links.union(found))
-        labels = stored(component_labels(nodes, links))
+        labels = component_labels(nodes, links)
         # A pivot has met its whole bucket.  Buckets with one class left have no more to say.
-        left = members.join(pivots.withColumnRenamed("pivot", "key"), ["bucket", "key"], "left_anti")
-        open_ = (left.join(labels, "key").groupBy("bucket").agg(F.min("label").alias("_x"), F.max("label").alias("_y"))
+        left = members.join(pivots.withColumnRenamed("pivot", "key").hint("merge"), ["bucket", "key"], "left_anti")
+        open_ = (left.join(labels.hint("merge"), "key").groupBy("bucket").agg(F.min("label").alias("_x"), F.max("label").alias("_y"))
                  .where("_x != _y").select("bucket"))
-        members = stored(left.join(open_, "bucket").select("key", "bucket"))
+        members = stored(left.join(open_.hint("merge"), "bucket").select("key", "bucket"))
         if members.isEmpty():
             return labels
         spread *= 4

@@ -85,9 +85,10 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     """Per document: doc_id, ``n_bytes``, ``removed`` (start and end of each maximal run) and ``kept`` (binary)."""
     rows = docs.select(docs[doc_id].alias("doc_id"), empty_text(text).alias("text"), F.xxhash64(empty_text(text)).alias("key"))
     schema = "key long, place int, name long"
-    sampled = stored(rows.select("key", "text").mapInArrow(by_slice(sampled_suffixes), schema))
+    # Computed again rather than stored where it is used twice: the names take more room than the texts.
+    sampled = (rows.select("key", "text").mapInArrow(by_slice(sampled_suffixes), schema))
     near = rows.select("key", "text").join(shared_places(sampled), "key")
-    windows = stored(near.mapInArrow(by_slice(nearby_suffixes), schema))
+    windows = near.mapInArrow(by_slice(nearby_suffixes), schema)
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         removed, kept = [], []
