@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.session import materialize
+from vigil.session import run_folder
 
 # Characters of text that a Python worker turns into objects at a time.
 SLICE_CHARS = 2_000_000
@@ -21,8 +21,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and go on from the copy."""
-    return materialize(df)
+    """Write ``df`` as Parquet below the shared checkpoint folder and go on from the copy.
+
+    The copy starts a new plan.  A checkpoint would carry over all that the optimizer had derived about
+    the old one, which in loops takes longer and longer to plan.  Without a shared folder the plan is left
+    as it is: same rows, more work.
+    """
+    spark = df.sparkSession
+    if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
+        return df
+    path = run_folder(spark, "stored")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def empty_text(col: str = "text"):
