@@ -23,7 +23,7 @@ from vigil.session import run_folder
 from vigil.sources.tables import read_stream, read_table
 from vigil.streaming import framebuffer as fb
 from vigil.streaming.framebuffer import EVENTS
-from vigil.streaming.runner import drain, start_heartbeats, with_nulls
+from vigil.streaming.runner import drain, start_heartbeats, merged_inputs, with_nulls
 
 # Frames (and their detections) are decided once the watermark is this far past them.
 COMPLETENESS_DELAY = "10 seconds"
@@ -86,8 +86,8 @@ def alarm_events_stream(frames: DataFrame, detections: DataFrame, zones: DataFra
     # Persons are attached to their frame by frame_seq; one missing its own time still counts.
     persons = detections.filter((F.col("class_id") == PERSON_CLASS) & F.col("keypoints").isNotNull())
     person_rows = with_nulls(persons.withColumn("kind", F.lit("person")), EVENTS)
-    events = frame_rows.unionByName(evals).unionByName(person_rows).unionByName(heartbeats)
-    return (events.withWatermark("ts", COMPLETENESS_DELAY)
+    events = merged_inputs([frame_rows.unionByName(evals), person_rows], heartbeats, "ts", COMPLETENESS_DELAY)
+    return (events
             .groupBy(*CAMERA)
             .applyInPandasWithState(_decide, OUT, STATE, "append", GroupStateTimeout.EventTimeTimeout))
 

@@ -35,7 +35,7 @@ from vigil.sources.tables import read_stream, read_table
 from vigil.streaming import framebuffer as fb
 from vigil.streaming.framebuffer import EVENTS
 from vigil.streaming.ingest import _exists, _stored_keys
-from vigil.streaming.runner import drain, start_heartbeats, with_nulls
+from vigil.streaming.runner import drain, start_heartbeats, merged_inputs, with_nulls
 
 COMPLETENESS_DELAY = "10 seconds"
 PARTITIONS = ["site_id", "device_id", "date"]
@@ -80,11 +80,11 @@ def raw_rows_stream(frames: DataFrame, detections: DataFrame, zones: DataFrame,
     f = frames.filter(F.col("ts").isNotNull()).select("frame_seq", *CAMERA, "ts", "width", "height")
     # Persons are attached to their frame by frame_seq; one missing its own time still counts.
     persons = detections.filter((F.col("class_id") == PERSON_CLASS) & F.col("keypoints").isNotNull())
-    events = (with_nulls(f.withColumn("kind", F.lit("frame")), EVENTS)
-              .unionByName(with_nulls(evaluate_zones(f, zones).withColumn("kind", F.lit("eval")), EVENTS))
-              .unionByName(with_nulls(persons.withColumn("kind", F.lit("person")), EVENTS))
-              .unionByName(heartbeats))
-    sentinel_keys = (events.withWatermark("ts", COMPLETENESS_DELAY).groupBy(*CAMERA)
+    frame_rows = (with_nulls(f.withColumn("kind", F.lit("frame")), EVENTS)
+                  .unionByName(with_nulls(evaluate_zones(f, zones).withColumn("kind", F.lit("eval")), EVENTS)))
+    person_rows = with_nulls(persons.withColumn("kind", F.lit("person")), EVENTS)
+    events = merged_inputs([frame_rows, person_rows], heartbeats, "ts", COMPLETENESS_DELAY)
+    sentinel_keys = (events.groupBy(*CAMERA)
                      .applyInPandasWithState(_sentinels, _SENTINEL_KEYS, _STATE, "append",
                                              GroupStateTimeout.EventTimeTimeout))
     # One projection of the processor's output: sentinel rows, and progress rows carrying only

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,3 +55,13 @@ def with_nulls(df: DataFrame, schema: T.StructType) -> DataFrame:
         cols.append(F.col(f.name).cast(f.dataType) if f.name in df.columns
                     else F.lit(None).cast(f.dataType).alias(f.name))
     return df.select(*cols)
+
+
+def merged_inputs(inputs: list[DataFrame], heartbeats: DataFrame, ts_col: str, delay: str) -> DataFrame:
+    """All inputs as one stream, each with a watermark of its own.
+
+    Spark goes by the slowest of them, so an input that runs ahead does not make the others' rows late.
+    Heartbeats go into every input, or the one without them would hold all back.
+    """
+    marked = [rows.unionByName(heartbeats).withWatermark(ts_col, delay) for rows in inputs]
+    return reduce(DataFrame.unionByName, marked)

@@ -28,7 +28,7 @@ from vigil.session import run_folder
 from vigil.sources.tables import read_stream, read_table
 from vigil.streaming.ingest import _exists, _stored_keys
 from vigil.streaming.rounds import ARRIVAL_DELAY, MEMBERS, STATE, _advance, _clean, _emit, _new_state, _save
-from vigil.streaming.runner import drain, start_heartbeats, with_nulls
+from vigil.streaming.runner import drain, start_heartbeats, merged_inputs, with_nulls
 
 EVENTS = T.StructType([
     T.StructField("kind", T.StringType()), T.StructField("receiver", T.StringType()),
@@ -107,8 +107,8 @@ def weight_members_stream(updates: DataFrame, announcements: DataFrame, topology
              .select(F.lit("peer").alias("kind"), F.col("receiver_node").cast("string").alias("receiver"),
                      "arrival_ts", F.col("ann_seq").alias("seq"),
                      F.to_json(F.array(*[F.col(c).cast("string") for c in ros.PEER])).alias("peer")))
-    events = with_nulls(chunks, EVENTS).unionByName(with_nulls(peers, EVENTS)).unionByName(heartbeats)
-    return (events.withWatermark("arrival_ts", ARRIVAL_DELAY).groupBy("receiver")
+    events = merged_inputs([with_nulls(chunks, EVENTS), with_nulls(peers, EVENTS)], heartbeats, "arrival_ts", ARRIVAL_DELAY)
+    return (events.groupBy("receiver")
             .applyInPandasWithState(_weight_windows, MEMBERS, STATE, "append", GroupStateTimeout.EventTimeTimeout))
 
 
