@@ -7,6 +7,7 @@ from vigil.plans import evaluation, federated, frames, labelling, messages
 from vigil.streaming import alarms, ingest, rounds, scores, weights
 from vigil.streaming import labelling as labelling_streams
 from vigil.streaming import messages as message_streams
+from vigil.streaming.runner import start_heartbeats, write_heartbeat
 
 
 def _same(a, b):
@@ -46,3 +47,28 @@ def test_weight_round_stream_equals_batch(spark, sf001_dir):
 def test_best_score_stream_equals_batch(spark, sf001_dir):
     batch = evaluation.best_so_far_gate(spark, sf001_dir).drop("map50")
     assert _same(scores.best_score_stream(spark, sf001_dir), batch)
+
+
+def test_alarm_stream_with_frames_a_batch_before_detections(spark, sf001_dir, scratch_dir):
+    """An input that runs ahead does not make the other one's rows late."""
+    folders = {t: f"{scratch_dir}/{t}" for t in ("frames", "detections", "heartbeat", "events", "checkpoint")}
+    tables = {t: spark.read.parquet(f"{sf001_dir}/{t}.parquet") for t in ("frames", "detections")}
+    start_heartbeats(spark, folders["heartbeat"], alarms.EVENTS)
+    zones = spark.read.parquet(f"{sf001_dir}/zones.parquet")
+
+    def run():
+        inputs = [spark.readStream.schema(tables[t].schema).parquet(folders[t]) for t in tables]
+        heartbeats = spark.readStream.schema(alarms.EVENTS).parquet(folders["heartbeat"])
+        (alarms.alarm_events_stream(*inputs, zones, heartbeats).writeStream.format("parquet").option("path", folders["events"])
+         .option("checkpointLocation", folders["checkpoint"]).outputMode("append").trigger(availableNow=True).start().awaitTermination())
+
+    tables["detections"].limit(0).write.parquet(folders["detections"])
+    tables["frames"].write.parquet(folders["frames"])
+    run()
+    tables["detections"].write.mode("append").parquet(folders["detections"])
+    run()
+    write_heartbeat(spark, folders["heartbeat"], alarms.EVENTS, "ts")
+    run()
+    batch = frames.alarm_telemetry(spark, sf001_dir).groupBy("status").count()
+    found = spark.read.parquet(folders["events"]).groupBy("status").count()
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, batch.collect()))
