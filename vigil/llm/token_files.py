@@ -16,7 +16,6 @@ ordered by their text.
 from __future__ import annotations
 
 import os
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
