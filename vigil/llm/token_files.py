@@ -16,6 +16,7 @@ ordered by their text.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,6 +33,9 @@ BLOCK = 1024
 COUNTS = np.array([0, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60], dtype=np.int64)
 WIDTHS = np.array([60, *(60 // COUNTS[1:])], dtype=np.int64)
 LIMIT = np.uint64(1 << 60)
+# A space and one word.  Such chunks can stand in a row: each begins with a token that begins with the space.
+SPACED_WORD = re.compile(r" \S+")
+ROW_CHUNKS = 1000
 
 PAGE_SCHEMA = ("shard int, page long, n_ids long, doc_ids array<{kind}>, sizes array<long>, words binary, "
                "offsets array<long>, escapes array<long>")
@@ -108,10 +112,25 @@ def library_encoder(tokenizer_json: str) -> ChunkEncoder:
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.encode_special_tokens = True
+    vocabulary = tokenizer.get_vocab()
+    spaced = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+    spaced[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True  # how the file writes a space
 
     def encode(chunks: list[str]) -> list[bytes]:
-        return [np.array(x.ids, dtype="<u4").tobytes()
-                for x in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
+        # The library's cost is mostly by call and result, so words are encoded many at a time.
+        words = [i for i, x in enumerate(chunks) if SPACED_WORD.fullmatch(x)]
+        others = sorted({*range(len(chunks))}.difference(words))
+        out = [b""] * len(chunks)
+        for i, x in zip(others, tokenizer.encode_batch_fast([chunks[i] for i in others], add_special_tokens=False)):
+            out[i] = np.array(x.ids, dtype="<u4").tobytes()
+        rows = [words[k:k + ROW_CHUNKS] for k in range(0, len(words), ROW_CHUNKS)]
+        for row in rows:
+            found = tokenizer.encode_batch_fast(["".join([chunks[i] for i in row])], add_special_tokens=False)[0]
+            ids = np.array(found.ids, dtype="<u4")
+            raw, edges = ids.tobytes(), [*(4 * np.flatnonzero(spaced[ids])).tolist(), 4 * len(ids)]
+            for i, start, end in zip(row, edges, edges[1:]):
+                out[i] = raw[start:end]
+        return out
     return ChunkEncoder(encode)
 
 
