@@ -17,6 +17,8 @@ from vigil.operators.sequence import prior_max
 NUMERIC_JSON = ("BIGINT", "DOUBLE", "INT", "SMALLINT", "TINYINT", "FLOAT")
 CONSUMERS = {"agg": "aggregator", "dataset": "labeller", "control": "controller", "peers": "roster"}
 MSG_BLOCK = 1 << 16
+# A key with a bare number as its value.
+NUMBER_FIELD = r'("(?:[^"\\]|\\.)*+"\s*:\s*)(-?[0-9][0-9.eE+-]*)'
 
 
 def message_kind(topic: Column) -> Column:
@@ -38,7 +40,9 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     v = F.try_parse_json("payload")
     ts_v = F.try_variant_get(v, "$.ts", "variant")
     labelled = F.try_variant_get(v, "$.labelled_df", "array<variant>")
-    params = F.from_json(F.get_json_object("payload", "$.trained_params"), "map<string,string>")
+    # Numbers are quoted first, as the JSON functions would write them anew (0.10 as 0.1).
+    quoted = F.when(F.col("payload").contains("trained_params"), F.regexp_replace("payload", NUMBER_FIELD, '$1"$2"'))
+    params = F.from_json(F.get_json_object(quoted, "$.trained_params"), "map<string,string>")
     staged = messages.select(
         "msg_seq", "receiver", "arrival_ts", "topic", "payload", kind.alias("kind"),
         F.schema_of_variant(v).startswith("OBJECT").alias("_obj"),

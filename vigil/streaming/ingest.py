@@ -4,8 +4,7 @@ Each micro-batch drops keys it has already stored before appending, so a
 batch replayed after a failure, or a row redelivered in a later file, is
 written once.  Accepted rows go to a table partitioned by site, camera and
 UTC date; rows without a time go to a quarantine table with a reason.  The
-check against stored keys joins on the partition columns too, so it only
-reads the partitions the batch touches.
+check reads the key and partition columns of all stored rows.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 
 from vigil.functions.timefmt import utc_day
 from vigil.session import run_folder
+from vigil.sources.sinks import entries
 from vigil.sources.tables import read_stream
 
 PARTITIONS = ["site_id", "device_id", "date"]
@@ -23,13 +23,7 @@ NULL_TS = "null_ts"
 
 def _exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds data files or partition folders (not just a success marker)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(conf)
-    if not fs.exists(p):
-        return False
-    return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(p))
+    return bool(entries(spark, path))
 
 
 def _stored_keys(spark: SparkSession, path: str, cols: list[str]) -> DataFrame | None:
