@@ -3,31 +3,31 @@
 Every document gets counts of typical defects (symbols, repeated lines, repeated word windows).
 Those that pass the hard limits are judged by language: words and word pairs are hashed into
 buckets, two multinomials are estimated over the buckets (trusted texts, and the whole corpus), and
-the mean log-likelihood ratio per n-gram is compared with a fixed threshold.  All of it is DataFrame
-functions; the ratios travel as one array of fixed length.
+the mean log-likelihood ratio per n-gram is compared with a fixed threshold.  The number of buckets
+follows the size of the corpus, so that a rare n-gram meets as few common ones in a large corpus as in a
+small one.  All of it is DataFrame functions; the ratios are a table that the n-grams are joined to.
 
 Null texts count as texts without words.  Repeated rows are judged each on its own, alike.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm.tables import empty_text, read_table
+from vigil.llm.tables import empty_text, read_table, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
-# Buckets that hashed words and word pairs share.
-BUCKETS = 1 << 16
+# Buckets that hashed words and word pairs share, at least; a larger corpus has one for so many bytes of text.
+LEAST_BUCKETS = 1 << 16
+BUCKET_BYTES = 400
+# Buckets whose ratios are sent to every executor, at most; with more, both sides of the join are shuffled.
+BROADCAST_BUCKETS = 1 << 22
 # Trusted texts that the target multinomial is estimated on, at most.
 TRUSTED_ROWS = 20_000
 # Least mean log ratio per n-gram of a document that is kept.
 LEAST_RATIO = -0.08
-# Bucket of a pair of word hashes.
-PAIR = f"(shiftrightunsigned(a, 20) ^ shiftrightunsigned(b, 37)) & {BUCKETS - 1}"
 # Occurrences added to the trusted and to the expected count of a bucket.
 PRIOR = 10.0
 MIN_WORDS = 50
@@ -76,30 +76,56 @@ def defect_counts(df: DataFrame, text: str = "text") -> DataFrame:
     return repeated_words(counted)
 
 
-def ngram_buckets() -> Column:
-    """Bucket numbers of all words and all neighbouring pairs of words."""
-    return F.expr(f"""concat(transform(_hashes, a -> cast(a & {BUCKETS - 1} as int)),
-        zip_with(slice(_hashes, 1, greatest(size(_hashes) - 1, 0)), _next, (a, b) -> cast({PAIR} as int)))""")
+def bucket_count(docs: DataFrame, text: str = "text") -> int:
+    """The power of two that gives each bucket BUCKET_BYTES of the corpus at most."""
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    return max(LEAST_BUCKETS, 1 << (size // BUCKET_BYTES).bit_length())
+
+
+def ngram_buckets(buckets: int) -> Column:
+    """Bucket numbers of all words and all neighbouring pairs of words.
+
+    Explode them with explode_outer and from a column of their own: Spark then compiles that step, and puts
+    no filter on empty arrays before it, which would compute them twice.
+    """
+    return F.expr(f"""concat(transform(_hashes, a -> a & {buckets - 1}L),
+        zip_with(slice(_hashes, 1, greatest(size(_hashes) - 1, 0)), _next,
+            (a, b) -> (shiftrightunsigned(a, 20) ^ shiftrightunsigned(b, 37)) & {buckets - 1}L))""")
 
 
-def log_ratios(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Column:
-    """Log ratio of the trusted to the raw multinomial, per bucket, as a constant array.
+def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Columns ``_b`` and ``_ratio``: log ratio of the trusted to the raw multinomial, in millionths, per bucket.
 
     The raw counts cover every document.  The trusted ones cover ``trusted``, at most TRUSTED_ROWS
     ids, taken in hash order.  PRIOR keeps buckets with little evidence close to a ratio of one.
+    Whole numbers add up to the same sum in any order.
     """
     ids = (trusted.select(F.col(doc_id).alias("_trusted")).where("_trusted is not null").distinct()
            .orderBy(F.xxhash64("_trusted"), "_trusted").limit(TRUSTED_ROWS))
-    counted = (with_words(docs.select(doc_id, text), text)
-               .join(F.broadcast(ids), F.col(doc_id) == F.col("_trusted"), "left")
-               .select(F.col("_trusted").isNotNull().cast("long").alias("_good"), F.explode(ngram_buckets()).alias("_b"))
-               .groupBy("_b").agg(F.count("*").alias("raw"), F.sum("_good").alias("good")).collect())
-    raw, good = [0] * BUCKETS, [0] * BUCKETS
-    for row in counted:  # one row for each bucket, whatever the corpus
-        raw[row["_b"]], good[row["_b"]] = row["raw"], row["good"]
-    share = sum(good) / max(sum(raw), 1)
-    ratios = [math.log((g + PRIOR) / (r * share + PRIOR)) for g, r in zip(good, raw)]
-    return F.split(F.lit(",".join(f"{x:.6g}" for x in ratios)), ",").cast("array<float>")
+    counts = stored(with_words(docs.select(doc_id, text), text)
+                    .join(F.broadcast(ids), F.col(doc_id) == F.col("_trusted"), "left")
+                    .select(F.col("_trusted").isNotNull().cast("long").alias("_good"), ngram_buckets(buckets).alias("_all"))
+                    .select("_good", F.explode_outer("_all").alias("_b"))
+                    .where("_b is not null").groupBy("_b").agg(F.count("*").alias("raw"), F.sum("_good").alias("good")))
+    raw, good = counts.agg(F.sum("raw"), F.sum("good")).first()
+    share = (good or 0) / max(raw or 0, 1)
+    ratio = F.log((F.col("good") + PRIOR) / (F.col("raw") * share + PRIOR))
+    return counts.select("_b", F.round(ratio * 1e6).cast("long").alias("_ratio"))
+
+
+def text_ratios(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Columns ``_key``, the hash of a text, and ``ngram_ratio``, the mean log ratio over its n-grams.
+
+    Copies of a text add the same n-grams again, which leaves their mean as it is.  Texts without words
+    have no row.
+    """
+    buckets = bucket_count(docs, text)
+    ratios = log_ratios(docs, trusted, buckets, doc_id, text)
+    ngrams = (with_words(docs.select(text), text)
+              .select(F.xxhash64(empty_text(text)).alias("_key"), ngram_buckets(buckets).alias("_all"))
+              .select("_key", F.explode_outer("_all").alias("_b")))
+    return stored(ngrams.join(F.broadcast(ratios) if buckets <= BROADCAST_BUCKETS else ratios, "_b")
+                  .groupBy("_key").agg((F.sum("_ratio") / F.count("*") / 1e6).alias("ngram_ratio")))
 
 
 def quality_verdicts(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -109,16 +135,15 @@ def quality_verdicts(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id"
     ``ngram_ratio`` is the mean log ratio over a document's n-grams (0 without words).  A document
     is kept if it passes the hard limits and its ratio is at least ``least_ratio``.
     """
-    ratios = log_ratios(docs, trusted, doc_id, text)
-    total = F.expr(f"""aggregate(zip_with(_hashes, _next, (a, b) -> _ratios[cast(a & {BUCKETS - 1} as int)]
-        + if(b is null, 0f, _ratios[cast({PAIR} as int)])), 0d, (s, x) -> s + x)""")
-    scored = with_words(docs, text).withColumn("_ratios", ratios).withColumn("_total", total)
-    return (defect_counts(scored, text)
-            .withColumn("ngram_ratio", F.col("_total") / F.greatest(2 * F.col("n_words") - 1, F.lit(1)))
+    counted = (defect_counts(with_words(docs, text), text).withColumn("_key", F.xxhash64(empty_text(text)))
+               .drop("_words", "_hashes", "_next"))
+    return (counted.join(text_ratios(docs, trusted, doc_id, text), "_key", "left")
+            .withColumn("ngram_ratio", F.coalesce("ngram_ratio", F.lit(0.0)))
             .withColumn("base_failed", (F.col("n_words") < MIN_WORDS)
                         | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
             .withColumn("kept", ~F.col("base_failed") & (F.col("ngram_ratio") >= least_ratio))
-            .drop("_words", "_hashes", "_next", "_ratios", "_total"))
+            .select(*docs.columns, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                    "ngram_ratio", "base_failed", "kept"))
 
 
 def kept_documents(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
