@@ -3,7 +3,8 @@
 One zstandard dictionary is built from texts labelled good, one from texts labelled bad.  A text is
 compressed with each, in blocks so that the dictionary matters throughout a long text.  The difference
 of the compressed sizes, divided by the size of the text, is calibrated to a probability on labelled
-rows that the dictionaries haven't seen.
+rows that the dictionaries haven't seen.  Of either class a bounded number of rows is fitted on; they weigh
+as much as the whole class, so that scores don't depend on the size of the tables.
 
 Null and empty texts score as a text without evidence: the calibrated value of no difference.
 Repeated rows score alike.
@@ -59,12 +60,13 @@ class CompressionModel:
         """Probability that a text is good."""
         return 1 / (1 + np.exp(-np.clip(self.weights[0] + self.weights[1] * differences, -50, 50)))
 
-    def calibrate(self, differences: np.ndarray, labels: np.ndarray) -> None:
-        """Logistic regression on the difference alone, by Newton steps with a slight pull to zero."""
+    def calibrate(self, differences: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> None:
+        """Weighted logistic regression on the difference alone, by Newton steps with a slight pull to zero."""
         x, w = np.stack([np.ones(len(labels)), differences], axis=1), np.zeros(2)
         for _ in range(30):
             p = 1 / (1 + np.exp(-np.clip(x @ w, -50, 50)))
-            w += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(2), x.T @ (labels - p) - 1e-3 * w)
+            w += np.linalg.solve((x * (weights * p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(2),
+                                 x.T @ (weights * (labels - p)) - 1e-3 * w)
         self.weights = tuple(w)
 
 
@@ -75,8 +77,11 @@ def difference(text: bytes, compressors: list[zstandard.ZstdCompressor]) -> floa
     return (bad - good) / max(len(text), 1)
 
 
-def fit(labelled: DataFrame) -> CompressionModel:
-    """Fit on at most FIT_ROWS rows of each class, taken in hash order; columns doc_id, text, label."""
+def fit(labelled: DataFrame, class_rows: dict[int, int]) -> CompressionModel:
+    """Fit on at most FIT_ROWS rows of each class, taken in hash order; columns doc_id, text, label.
+
+    ``class_rows`` has the number of all labelled rows by label, which the classes are weighed by.
+    """
     rows = []
     for label in (0, 1):
         rows += (labelled.where(F.col("label") == label)
@@ -86,8 +91,9 @@ def fit(labelled: DataFrame) -> CompressionModel:
     model = CompressionModel(*build)
     test = [r for r in rows if not r["_h"] % 2]
     if test:
-        tools = model.compressors()
-        model.calibrate(np.array([difference(r["text"].encode(), tools) for r in test]), np.array([float(r["label"]) for r in test]))
+        tools, labels = model.compressors(), np.array([r["label"] for r in test])
+        weights = np.array([class_rows.get(x, 0) for x in (0, 1)])[labels] / np.bincount(labels, minlength=2)[labels]
+        model.calibrate(np.array([difference(r["text"].encode(), tools) for r in test]), labels.astype(float), weights / weights.mean())
     return model
 
 
@@ -113,6 +119,7 @@ def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     # The ids are cut to the fitted number before they meet the texts.
     few = known.where("label = 0").orderBy(F.xxhash64("_id"), "_id").limit(FIT_ROWS).union(
         known.where("label = 1").orderBy(F.xxhash64("_id"), "_id").limit(FIT_ROWS))
-    model = fit(docs.join(F.broadcast(few), F.col("doc_id") == F.col("_id")))
+    class_rows = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
+    model = fit(docs.join(F.broadcast(few), F.col("doc_id") == F.col("_id")), class_rows)
     return (quality_scores(docs, model)
             .select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= GOOD_AT).cast("int").alias("predicted")))
