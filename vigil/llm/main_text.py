@@ -4,8 +4,11 @@ The page's parser events are read in one stream and cut into lines at block elem
 hold no line ends.  A line's ratio is its text length against its tags.  The ratios are smoothed with a
 Gaussian and split at the threshold between a low and a high cluster, which shows where the content
 lies.  Elements that never hold content (menus, headers of the page, forms, scripts, comments and so
-on) are left out by name or by class, and an article or main element, if there is one, bounds the region.
-Within the region every line is kept, short ones too.
+on) are left out by name or by class, and an article or main element, if there is one, bounds the
+region.  Within the region every line is kept, short ones too.
+
+Forms and elements left out by class may also be wrappers of the layout.  One that holds the page's
+largest article or main element stays, and on pages without such elements one that holds most of the text.
 
 Null pages are empty, and pages without text give an empty text.  Elements that are never closed end
 with the page, or where an enclosing element closes.
@@ -26,32 +29,36 @@ from vigil.llm.tables import by_slice, empty_text, read_table
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q rp rt ruby s samp "
                    "small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-NO_CONTENT = frozenset("nav footer aside form script style noscript template head title iframe object svg canvas button select "
+NO_CONTENT = frozenset("nav footer aside script style noscript template head title iframe object svg canvas button select "
                        "textarea dialog menu".split())
 CONTENT = frozenset(("article", "main"))
-# Words of class, id or role names of elements that hold no content.
+# Class, id or role names of elements that hold no content: one or more of these words and nothing else.
 NO_CONTENT_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|gdpr|nav\w*|menu|breadcrumbs?|sidebar|footer|"
+    r"(?:^|\s)(?:(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|gdpr|nav\w*|menu|breadcrumbs?|sidebar|footer|"
     r"comments?|disqus|respond|replies|share|sharing|social|related|newsletter|subscribe|popup|modal|search|login|masthead|"
-    r"contentinfo|complementary|dialog|alert)(?:$|[\s_-])", re.I)
+    r"contentinfo|complementary|dialog|alert)(?:[_-](?=\w)|(?=\s|$)))+(?=\s|$)", re.I)
 SMOOTHING = 1.0
 
 
 class Lines(HTMLParser):
-    """Collects lines: text, number of tags, and whether a content element is around it."""
+    """Collects lines: pieces of text, number of tags, and the outermost content element around them (or -1).
+
+    A piece comes with the possible wrappers around it, which are judged once the page is read.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, bool]] = []
-        self.open: list[tuple[str, bool]] = []
-        self.text: list[str] = []
-        self.tags = self.hidden = self.content = 0
+        self.lines: list[tuple[list[tuple[str, tuple[int, ...]]], int, int]] = []
+        self.open: list[tuple[str, bool, bool]] = []
+        self.text: list[tuple[str, tuple[int, ...]]] = []
+        self.around: tuple[int, ...] = ()
+        self.articles: list[tuple[int, ...]] = []
+        self.tags = self.hidden = self.content = self.wrappers = 0
 
     def end_line(self) -> None:
         """Close the current line."""
-        text = " ".join("".join(self.text).split())
-        if text:
-            self.lines.append((text, self.tags, self.content > 0))
+        if any(not x.isspace() for x, _ in self.text):
+            self.lines.append((self.text, self.tags, len(self.articles) - 1 if self.content else -1))
         self.text, self.tags = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -61,29 +68,57 @@ class Lines(HTMLParser):
         if tag in VOID:
             return
         names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v) if attrs else ""
-        hides = (tag in NO_CONTENT or (tag == "header" and not self.content)
-                 or (tag not in CONTENT and tag not in ("html", "body") and bool(names) and NO_CONTENT_NAMES.search(names) is not None)
-                 or any(k == "hidden" for k, _ in attrs))
-        self.open.append((tag, hides))
+        hides = tag in NO_CONTENT or (tag == "header" and not self.content) or any(k == "hidden" for k, _ in attrs)
+        wraps = tag == "form" or (tag not in CONTENT and tag not in ("html", "body") and bool(names)
+                                  and NO_CONTENT_NAMES.search(names) is not None)
+        self.open.append((tag, hides, wraps))
         self.hidden += hides
-        self.content += tag in CONTENT
+        if wraps:
+            self.around += (self.wrappers,)
+            self.wrappers += 1
+        if tag in CONTENT:
+            if not self.content:
+                self.articles.append(self.around)
+            self.content += 1
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += not self.hidden
         if tag not in INLINE:
             self.end_line()
-        if not any(t == tag for t, _ in self.open):
+        if not any(x[0] == tag for x in self.open):
             return
         while self.open:
-            name, hides = self.open.pop()
+            name, hides, wraps = self.open.pop()
             self.hidden -= hides
             self.content -= name in CONTENT
+            if wraps:
+                self.around = self.around[:-1]
             if name == tag:
                 break
 
+    def shown(self) -> list[tuple[str, int, int]]:
+        """Text, number of tags and content element of the lines outside elements that hold no content."""
+        kept: set[int] = set()
+        if self.wrappers:
+            held, sizes = [0] * self.wrappers, [0] * len(self.articles)
+            for pieces, _, article in self.lines:
+                for text, around in pieces:
+                    for k in around:
+                        held[k] += len(text)
+                    if article >= 0:
+                        sizes[article] += len(text)
+            if any(sizes):
+                kept.update(self.articles[sizes.index(max(sizes))])
+            else:
+                total = sum(len(text) for pieces, _, _ in self.lines for text, _ in pieces)
+                kept.update(k for k, n in enumerate(held) if 2 * n > total)
+        lines = ((" ".join("".join(x for x, around in pieces if kept.issuperset(around)).split()), tags, article)
+                 for pieces, tags, article in self.lines)
+        return [x for x in lines if x[0]]
+
     def handle_data(self, data: str) -> None:
         if not self.hidden:
-            self.text.append(data)
+            self.text.append((data, self.around))
 
 
 def content_lines(ratios: np.ndarray) -> np.ndarray:
@@ -113,11 +148,12 @@ def main_text(html: str) -> str:
     parser.feed(html)
     parser.close()
     parser.end_line()
-    lines = parser.lines
+    lines = parser.shown()
     if not lines:
         return ""
-    inside = np.array([c for _, _, c in lines])
-    region = inside if inside.any() else content_lines(np.array([len(t) / max(n, 1) for t, n, _ in lines], dtype=float))
+    sizes, articles = np.array([len(t) for t, _, _ in lines]), np.array([a for _, _, a in lines])
+    inside = articles >= 0
+    region = inside if inside.any() else content_lines(sizes / np.maximum([n for _, n, _ in lines], 1))
     return " ".join(t for (t, _, _), kept in zip(lines, region) if kept)
 
 
