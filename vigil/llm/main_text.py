@@ -4,8 +4,8 @@ The page's parser events are read in one stream and cut into lines at block elem
 hold no line ends.  A line's ratio is its text length against its tags.  The ratios are smoothed with a
 Gaussian and split at the threshold between a low and a high cluster, which shows where the content
 lies.  Elements that never hold content (menus, headers of the page, forms, scripts, comments and so
-on) are left out by name or by class, and an article or main element, if there is one, bounds the
-region.  Within the region every line is kept, short ones too.
+on) are left out by name or by class.  If article or main elements hold most of the region's text, those
+that it touches are taken instead, whole.  Within the region every line is kept, short ones too.
 
 Forms and elements left out by class may also be wrappers of the layout.  One that holds the page's
 largest article or main element stays, and on pages without such elements one that holds most of the text.
@@ -152,8 +152,10 @@ def main_text(html: str) -> str:
     if not lines:
         return ""
     sizes, articles = np.array([len(t) for t, _, _ in lines]), np.array([a for _, _, a in lines])
-    inside = articles >= 0
-    region = inside if inside.any() else content_lines(sizes / np.maximum([n for _, n, _ in lines], 1))
+    region = content_lines(sizes / np.maximum([n for _, n, _ in lines], 1))
+    inside = region & (articles >= 0)
+    if 2 * sizes[inside].sum() > sizes[region].sum():
+        region = np.isin(articles, articles[inside])
     return " ".join(t for (t, _, _), kept in zip(lines, region) if kept)
 
 
