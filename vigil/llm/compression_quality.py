@@ -24,7 +24,6 @@ from vigil.llm.tables import by_slice, empty_text, read_table
 
 # Labelled rows of each class that the model is fitted on, at most: half for dictionaries, half to calibrate.
 FIT_ROWS = 3000
-FIT_CHARS = 4000
 DICTIONARY_BYTES = 110_000
 BLOCK_BYTES = 1024
 LEVEL = 3
@@ -78,14 +77,14 @@ def difference(text: bytes, compressors: list[zstandard.ZstdCompressor]) -> floa
 
 
 def fit(labelled: DataFrame, class_rows: dict[int, int]) -> CompressionModel:
-    """Fit on at most FIT_ROWS rows of each class, taken in hash order; columns doc_id, text, label.
+    """Fit on the whole texts of at most FIT_ROWS rows of each class, taken in hash order; columns doc_id, text, label.
 
     ``class_rows`` has the number of all labelled rows by label, which the classes are weighed by.
     """
     rows = []
     for label in (0, 1):
         rows += (labelled.where(F.col("label") == label)
-                 .select("label", F.substring("text", 1, FIT_CHARS).alias("text"), F.xxhash64("doc_id").alias("_h"))
+                 .select("label", "text", F.xxhash64("doc_id").alias("_h"))
                  .orderBy("_h", "text").limit(FIT_ROWS).collect())
     build = [[r["text"].encode() for r in rows if r["label"] == label and r["_h"] % 2] for label in (1, 0)]
     model = CompressionModel(*build)
