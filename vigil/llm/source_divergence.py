@@ -78,15 +78,19 @@ def gap(p: np.ndarray, q: np.ndarray) -> np.ndarray:
     return (p - q) ** 2 // q
 
 
-def told_apart(parts: DataFrame) -> DataFrame:
-    """Replace the digest of terms that share it with others; ``key`` is the digest, and ``split`` their text."""
+def told_apart(parts: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The counts and the columns that tell their terms apart.
+
+    That is ``key``, the digest, alone unless terms share one.  If any do, ``split`` is added: their text, and
+    empty for all other terms.
+    """
     shared = (parts.where("term is not null").groupBy("key").agg(F.min("term").alias("_least"), F.max("term").alias("_greatest"))
               .where("_least != _greatest").select("key", F.lit(True).alias("_shared")))
     shared = stored(shared)
     if shared.isEmpty():
-        return parts.withColumn("split", F.lit(""))
+        return parts, ["key"]
     return (parts.join(shared, "key", "left")
-            .withColumn("split", F.when(F.col("_shared"), F.col("term")).otherwise("")).drop("_shared"))
+            .withColumn("split", F.when(F.col("_shared"), F.col("term")).otherwise("")).drop("_shared")), ["key", "split"]
 
 
 def source_divergence(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source",
@@ -98,15 +102,17 @@ def source_divergence(docs: DataFrame, text: str = "text", lang: str = "lang", s
     """
     spark = docs.sparkSession
     texts = docs.select(*(empty_text(c).alias(name) for c, name in ((lang, "lang"), (source, "source"), (text, "text"))))
-    parts = told_apart(stored(texts.mapInArrow(count_terms, "lang string, source string, term string, n long, docs long")
-                              .withColumn("key", digest("term"))))
+    parts, term_keys = told_apart(stored(
+        texts.mapInArrow(count_terms, "lang string, source string, term string, n long, docs long").withColumn("key", digest("term"))))
     groups = parts.select("lang", "source").distinct()
-    counts = (parts.where("term is not null").select("lang", "key", "split", "source", "n", "docs")
-              .repartition("lang", "key", "split").groupBy("lang", "key", "split", "source")
+    # Counts are dealt out once, by term; both groupings find their rows together.
+    counts = (parts.where("n > 0").select("lang", *term_keys, "source", "n", "docs")
+              .repartition("lang", *term_keys).groupBy("lang", *term_keys, "source")
               .agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")))
-    kept = stored(counts.groupBy("lang", "key", "split")
+    kept = stored(counts.groupBy("lang", *term_keys)
                   .agg(F.sum("docs").alias("docs"), F.collect_list(F.struct("source", "n")).alias("uses"))
-                  .where(F.col("docs") >= MIN_DOCUMENTS).drop("docs"))
+                  .where(F.col("docs") >= MIN_DOCUMENTS)
+                  .select("lang", "key", (F.col("split") if "split" in term_keys else F.lit("")).alias("split"), "uses"))
 
     sizes = {r["lang"]: r["n"] for r in kept.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     used = kept.select("lang", F.explode("uses").alias("u")).groupBy("lang", "u.source").agg(F.sum("u.n").alias("n"))
@@ -161,9 +167,9 @@ def source_divergence(docs: DataFrame, text: str = "text", lang: str = "lang", s
     border = (best.withColumn("_place", F.row_number().over(by_value)).where(F.col("_place") <= TOP_TERMS)
               .groupBy("lang", "source").agg(F.min("value").alias("_border")))
     best = stored(best.join(border, ["lang", "source"]).where("value >= _border").drop("_border"))
-    named = (parts.where("term is not null").select("key", "split", "term")
-             .join(best.select("key", "split").distinct(), ["key", "split"]).distinct())
-    term = (best.join(named, ["key", "split"])
+    named = (parts.where("term is not null").select(*term_keys, "term")
+             .join(best.select(*term_keys).distinct(), term_keys).distinct())
+    term = (best.join(named, term_keys)
             .select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), "value")
             .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= TOP_TERMS))
     return pair.union(term)
