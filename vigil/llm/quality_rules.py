@@ -3,15 +3,19 @@
 Every document gets counts of typical defects (symbols, repeated lines, repeated word windows).
 Those that pass the hard limits are judged by language: words and word pairs are hashed into
 buckets, two multinomials are estimated over the buckets (trusted texts, and the whole corpus), and
-the mean log-likelihood ratio per n-gram is compared with a fixed threshold.  The number of buckets
-follows the size of the corpus, so that a rare n-gram meets as few common ones in a large corpus as in a
-small one.  All of it is DataFrame functions; the ratios are a table that the n-grams are joined to.
+the mean log-likelihood ratio per n-gram is compared with a threshold.  The number of buckets follows the
+square root of the corpus size, much as the number of distinct words does, so that a rare n-gram meets few
+common ones in a large corpus too.  The threshold is what nearly all trusted texts reach themselves; it moves
+with the ratios as the corpus grows.  All of it is DataFrame functions; the ratios are a table of arrays that the
+n-grams are joined to.
 
 Null texts count as texts without words.  Repeated rows are judged each on its own, alike.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,15 +23,16 @@ from vigil.llm.tables import empty_text, read_table, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
-# Buckets that hashed words and word pairs share, at least; a larger corpus has one for so many bytes of text.
+# Buckets for each square root of a byte of text, at least LEAST_BUCKETS; words and word pairs have half of them each.
+ROOT_BUCKETS = 24
 LEAST_BUCKETS = 1 << 16
-BUCKET_BYTES = 400
-# Buckets whose ratios are sent to every executor, at most; with more, both sides of the join are shuffled.
-BROADCAST_BUCKETS = 1 << 22
-# Trusted texts that the target multinomial is estimated on, at most.
-TRUSTED_ROWS = 20_000
-# Least mean log ratio per n-gram of a document that is kept.
-LEAST_RATIO = -0.08
+# Ratios in one row of the table, four bytes each.
+ROW_BUCKETS = 1 << 10
+# Buckets whose ratios are sent to every executor, at most (128 MB); with more, both sides of the join are shuffled.
+BROADCAST_BUCKETS = 1 << 25
+# Share of the trusted texts that may lie below the threshold, and how far below that share's ratio it is set.
+TRUSTED_BELOW = 0.005
+MARGIN = 0.1
 # Occurrences added to the trusted and to the expected count of a bucket.
 PRIOR = 10.0
 MIN_WORDS = 50
@@ -77,9 +82,9 @@ def defect_counts(df: DataFrame, text: str = "text") -> DataFrame:
 
 
 def bucket_count(docs: DataFrame, text: str = "text") -> int:
-    """The power of two that gives each bucket BUCKET_BYTES of the corpus at most."""
+    """Buckets for a corpus of this size, a whole number of table rows."""
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    return max(LEAST_BUCKETS, 1 << (size // BUCKET_BYTES).bit_length())
+    return max(LEAST_BUCKETS, math.ceil(ROOT_BUCKETS * math.sqrt(size) / ROW_BUCKETS / 2) * ROW_BUCKETS * 2)
 
 
 def ngram_buckets(buckets: int) -> Column:
@@ -88,60 +93,83 @@ def ngram_buckets(buckets: int) -> Column:
     Explode them with explode_outer and from a column of their own: Spark then compiles that step, and puts
     no filter on empty arrays before it, which would compute them twice.
     """
-    return F.expr(f"""concat(transform(_hashes, a -> a & {buckets - 1}L),
+    half = buckets // 2
+    return F.expr(f"""concat(transform(_hashes, a -> pmod(a, {half}L)),
         zip_with(slice(_hashes, 1, greatest(size(_hashes) - 1, 0)), _next,
-            (a, b) -> (shiftrightunsigned(a, 20) ^ shiftrightunsigned(b, 37)) & {buckets - 1}L))""")
+            (a, b) -> {half}L + pmod(shiftrightunsigned(a, 20) ^ shiftrightunsigned(b, 3), {half}L)))""")
 
 
 def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Columns ``_b`` and ``_ratio``: log ratio of the trusted to the raw multinomial, in millionths, per bucket.
+    """Log ratios of the trusted to the raw multinomial: column ``_row`` and an array of ROW_BUCKETS ``_ratios``.
 
-    The raw counts cover every document.  The trusted ones cover ``trusted``, at most TRUSTED_ROWS
-    ids, taken in hash order.  PRIOR keeps buckets with little evidence close to a ratio of one.
-    Whole numbers add up to the same sum in any order.
+    The raw counts cover every document, the trusted ones all documents with an id in ``trusted``.  PRIOR keeps
+    buckets with little evidence close to a ratio of one.
     """
-    ids = (trusted.select(F.col(doc_id).alias("_trusted")).where("_trusted is not null").distinct()
-           .orderBy(F.xxhash64("_trusted"), "_trusted").limit(TRUSTED_ROWS))
+    ids = trusted.select(F.col(doc_id).alias("_trusted")).where("_trusted is not null").distinct()
     counts = stored(with_words(docs.select(doc_id, text), text)
-                    .join(F.broadcast(ids), F.col(doc_id) == F.col("_trusted"), "left")
+                    .join(ids, F.col(doc_id) == F.col("_trusted"), "left")
                     .select(F.col("_trusted").isNotNull().cast("long").alias("_good"), ngram_buckets(buckets).alias("_all"))
                     .select("_good", F.explode_outer("_all").alias("_b"))
                     .where("_b is not null").groupBy("_b").agg(F.count("*").alias("raw"), F.sum("_good").alias("good")))
     raw, good = counts.agg(F.sum("raw"), F.sum("good")).first()
     share = (good or 0) / max(raw or 0, 1)
     ratio = F.log((F.col("good") + PRIOR) / (F.col("raw") * share + PRIOR))
-    return counts.select("_b", F.round(ratio * 1e6).cast("long").alias("_ratio"))
+    filled = docs.sparkSession.range(buckets).withColumnRenamed("id", "_b").join(counts, "_b", "left")
+    return (filled.groupBy(F.floor(F.col("_b") / ROW_BUCKETS).alias("_row"))
+            .agg(F.sort_array(F.collect_list(F.struct("_b", F.coalesce(ratio, F.lit(0.0)).cast("float").alias("r")))).alias("_all"))
+            .select("_row", F.col("_all.r").alias("_ratios")))
 
 
 def text_ratios(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Columns ``_key``, the hash of a text, and ``ngram_ratio``, the mean log ratio over its n-grams.
+    """Columns ``_key``, the hash of a text, ``_n``, its n-grams, and ``ngram_ratio``, their mean log ratio.
 
     Copies of a text add the same n-grams again, which leaves their mean as it is.  Texts without words
-    have no row.
+    have no row.  Ratios are added as whole millionths: they add up to the same sum in any order.
     """
     buckets = bucket_count(docs, text)
-    ratios = log_ratios(docs, trusted, buckets, doc_id, text)
+    ratios = stored(log_ratios(docs, trusted, buckets, doc_id, text))
     ngrams = (with_words(docs.select(text), text)
               .select(F.xxhash64(empty_text(text)).alias("_key"), ngram_buckets(buckets).alias("_all"))
-              .select("_key", F.explode_outer("_all").alias("_b")))
-    return stored(ngrams.join(F.broadcast(ratios) if buckets <= BROADCAST_BUCKETS else ratios, "_b")
-                  .groupBy("_key").agg((F.sum("_ratio") / F.count("*") / 1e6).alias("ngram_ratio")))
+              .select("_key", F.size("_all").alias("_n"), F.explode_outer("_all").alias("_b"))
+              .select("_key", "_n", F.expr(f"shiftright(_b, {ROW_BUCKETS.bit_length() - 1})").alias("_row"),
+                      F.expr(f"cast(_b & {ROW_BUCKETS - 1} as int)").alias("_place")))
+    ratio = F.round(F.get("_ratios", "_place") * 1e6).cast("long")
+    return stored(ngrams.join(F.broadcast(ratios) if buckets <= BROADCAST_BUCKETS else ratios, "_row")
+                  .groupBy("_key", "_n").agg((F.sum(ratio) / F.count("*") / 1e6).alias("ngram_ratio")))
+
 
+def least_ratio(ratios: DataFrame, docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str = "text") -> float:
+    """The threshold: MARGIN below the ratio, in thousandths, that all but TRUSTED_BELOW of the trusted texts reach.
 
-def quality_verdicts(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                     least_ratio: float = LEAST_RATIO) -> DataFrame:
+    Texts of fewer than MIN_WORDS words don't count.  Without any others, no text is judged by its ratio.
+    """
+    texts = docs.select(doc_id, F.xxhash64(empty_text(text)).alias("_key")).join(trusted.select(doc_id).distinct(), doc_id, "left_semi")
+    # Ratios are logarithms, so a few thousand rows hold them all.
+    found = (ratios.where(F.col("_n") >= 2 * MIN_WORDS - 1).join(texts, "_key")
+             .groupBy(F.floor(F.col("ngram_ratio") * 1000).alias("at")).agg(F.count("*").alias("n")).orderBy("at").collect())
+    below, allowed = 0, TRUSTED_BELOW * sum(row["n"] for row in found)
+    for row in found:
+        below += row["n"]
+        if below > allowed:
+            return row["at"] / 1000 - MARGIN
+    return -math.inf
+
+
+def quality_verdicts(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Add the defect counts, ``base_failed``, ``ngram_ratio`` and ``kept`` to every document.
 
     ``ngram_ratio`` is the mean log ratio over a document's n-grams (0 without words).  A document
-    is kept if it passes the hard limits and its ratio is at least ``least_ratio``.
+    is kept if it passes the hard limits and its ratio is at least the threshold.
     """
     counted = (defect_counts(with_words(docs, text), text).withColumn("_key", F.xxhash64(empty_text(text)))
                .drop("_words", "_hashes", "_next"))
-    return (counted.join(text_ratios(docs, trusted, doc_id, text), "_key", "left")
+    ratios = text_ratios(docs, trusted, doc_id, text)
+    least = least_ratio(ratios, docs, trusted, doc_id, text)
+    return (counted.join(ratios, "_key", "left")
             .withColumn("ngram_ratio", F.coalesce("ngram_ratio", F.lit(0.0)))
             .withColumn("base_failed", (F.col("n_words") < MIN_WORDS)
                         | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
-            .withColumn("kept", ~F.col("base_failed") & (F.col("ngram_ratio") >= least_ratio))
+            .withColumn("kept", ~F.col("base_failed") & (F.col("ngram_ratio") >= least))
             .select(*docs.columns, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                     "ngram_ratio", "base_failed", "kept"))
 
