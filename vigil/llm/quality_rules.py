@@ -30,6 +30,8 @@ LEAST_BUCKETS = 1 << 16
 ROW_BUCKETS = 1 << 10
 # Buckets whose ratios are sent to every executor, at most (128 MB); with more, both sides of the join are shuffled.
 BROADCAST_BUCKETS = 1 << 25
+# Trusted ids that are sent to every executor, at most; with more, the documents' texts are shuffled to them.
+BROADCAST_IDS = 2_000_000
 # Share of the trusted texts that may lie below the threshold, and how far below that share's ratio it is set.
 TRUSTED_BELOW = 0.005
 MARGIN = 0.1
@@ -106,8 +108,9 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int, doc_id: str =
     buckets with little evidence close to a ratio of one.
     """
     ids = trusted.select(F.col(doc_id).alias("_trusted")).where("_trusted is not null").distinct()
-    counts = stored(with_words(docs.select(doc_id, text), text)
-                    .join(ids, F.col(doc_id) == F.col("_trusted"), "left")
+    if ids.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    counts = stored(with_words(docs.select(doc_id, text).join(ids, F.col(doc_id) == F.col("_trusted"), "left"), text)
                     .select(F.col("_trusted").isNotNull().cast("long").alias("_good"), ngram_buckets(buckets).alias("_all"))
                     .select("_good", F.explode_outer("_all").alias("_b"))
                     .where("_b is not null").groupBy("_b").agg(F.count("*").alias("raw"), F.sum("_good").alias("good")))
