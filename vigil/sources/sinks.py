@@ -44,6 +44,12 @@ def entries(spark: SparkSession, path: str) -> list[str]:
     return [x for x in names if not x.startswith(("_", "."))]
 
 
+def finished(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` has ended: Spark then leaves a marker."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
 def prepare(df: DataFrame, sink: Sink) -> DataFrame:
     if sink.add_date_from and "date" not in df.columns:
         df = df.withColumn("date", utc_day(F.col(sink.add_date_from)))
@@ -75,10 +81,10 @@ def write(df: DataFrame, sink: Sink, root: str) -> str:
 
 
 def read_stored(spark: SparkSession, sink: Sink, root: str) -> DataFrame:
-    """The stored rows of a table; of a versioned one, those of the latest run."""
+    """The stored rows of a table; of a versioned one, those of the latest run that ended."""
     path = f"{root.rstrip('/')}/{sink.table}"
     if sink.versioned:
-        path = f"{path}/{max(entries(spark, path))}"
+        path = f"{path}/{max(x for x in entries(spark, path) if finished(spark, f'{path}/{x}'))}"
     return spark.read.parquet(path)
 
 
@@ -95,6 +101,7 @@ SINKS = {
     "param_round_aggregation": Sink("parameter_rounds", ("receiver",), ("window_no",), key=("receiver", "window_no")),
     "weight_round_aggregation": Sink("models", ("window_no",), ("receiver_node", "tensor", "chunk"),
                                      key=("receiver_node", "window_no", "tensor", "chunk")),
+    "winner_updates": Sink("parameter_updates", key=("node_id", "payload")),
     "zone_upload_merge": Sink("current_zones", ("site_id",), versioned=True),
     "roster_build": Sink("rosters", ("receiver_node",), versioned=True),
     "model_acceptance": Sink("served_models", ("node_id",), ("round",), versioned=True),
