@@ -72,3 +72,17 @@ def test_alarm_stream_with_frames_a_batch_before_detections(spark, sf001_dir, sc
     batch = frames.alarm_telemetry(spark, sf001_dir).groupBy("status").count()
     found = spark.read.parquet(folders["events"]).groupBy("status").count()
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_message_log_goes_on_after_a_stop(spark, odd_dir, scratch_dir):
+    from vigil.plans.messages import message_decode
+    from vigil.streaming.messages import message_log_stream
+
+    log = spark.read.parquet(f"{odd_dir}/messages.parquet")
+    data, folder = f"{scratch_dir}/data", f"{scratch_dir}/stream"
+    for part in ("msg_seq % 2 = 0", "msg_seq % 2 = 1"):
+        log.where(part).write.mode("append").parquet(f"{data}/messages.parquet")
+        found = message_log_stream(spark, data, folder)
+        assert found.count() == found.select("msg_seq").distinct().count()
+    assert sorted(map(str, found.collect())) == sorted(map(str, message_decode(spark, odd_dir).collect()))
+    assert spark.read.parquet(f"{folder}/quarantine").where("reason is null").isEmpty()

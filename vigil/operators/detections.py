@@ -8,10 +8,10 @@ before the frame's first person, form the rows the labeller sees.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vigil.functions.geometry import SKELETON_POINTS, clamp_zone
+from vigil.functions.geometry import SKELETON_POINTS, clamp_zone, iou
 from vigil.operators.dims import checked_broadcast
 
 CAMERA = ["site_id", "device_id"]
@@ -25,6 +25,8 @@ SENTINEL_POINT = [-1.0, -1.0, -1.0]
 
 PERSON_CLASS = 0
 
+# Overlap from which two boxes of different zones show one person.
+SAME_PERSON_IOU = 0.5
 PERSON_COLUMNS = ["det_id", "frame_seq", "site_id", "device_id", "ts", "roi_id", "label_type",
                   "confidence", "keypoints", "box_x1", "box_y1", "box_x2", "box_y2"]
 
@@ -186,3 +188,29 @@ def sentinel_fill(frames: DataFrame, zones: DataFrame, detections: DataFrame) ->
     """A 'nobody seen' row for each zone evaluated before the frame's first person."""
     evaluations = frame_zone_evaluations(frames, zones)
     return sentinel_rows(mark_hits(evaluations, person_filter(detections)))
+
+
+def people_positions(frames: DataFrame, zones: DataFrame, detections: DataFrame, overlap: float = SAME_PERSON_IOU) -> DataFrame:
+    """Every person once, with a box in frame coordinates.
+
+    Zones overlap, so one person can be detected in several.  Within a frame persons are taken by confidence; one
+    that overlaps a person kept from another zone by ``overlap`` or more is the same person.  A frame holds few
+    persons, so its persons are settled in one array.
+    """
+    at = frame_zone_evaluations(frames, zones).select("frame_seq", "roi_id", *CAMERA, "ts", F.col("x1").alias("_x"), F.col("y1").alias("_y"))
+    persons = person_filter(detections).select("det_id", "frame_seq", "roi_id", "confidence", "box_x1", "box_y1", "box_x2", "box_y2")
+    edges = {"x1": "_x", "y1": "_y", "x2": "_x", "y2": "_y"}
+    unsure = F.col("confidence").isNull() | F.isnan("confidence")
+    person = F.struct(unsure.alias("_unsure"), F.when(unsure, 0.0).otherwise(-F.col("confidence")).alias("_order"), "det_id", "roi_id",
+                      "confidence", *[(F.col(f"box_{e}").cast("long") + F.col(start)).alias(e) for e, start in edges.items()])
+    by_frame = (persons.join(at, ["frame_seq", "roi_id"]).groupBy("frame_seq", *CAMERA, "ts")
+                .agg(F.array_sort(F.collect_list(person)).alias("_persons")))
+
+    def same(a: Column, b: Column) -> Column:
+        has_area = (a["x2"] > a["x1"]) & (a["y2"] > a["y1"]) & (b["x2"] > b["x1"]) & (b["y2"] > b["y1"])
+        return (a["roi_id"] != b["roi_id"]) & has_area & (iou(a, b) >= overlap)
+
+    kept = F.aggregate("_persons", F.slice("_persons", 1, 0), lambda kept, p: F.when(
+        F.exists(kept, lambda k: same(k, p)), kept).otherwise(F.concat(kept, F.array(p))))
+    return (by_frame.select("frame_seq", *CAMERA, "ts", F.explode(kept).alias("p"))
+            .select("p.det_id", "frame_seq", *CAMERA, "ts", "p.roi_id", "p.confidence", *[f"p.{e}" for e in edges]))

@@ -25,6 +25,8 @@ from vigil.functions.geometry import corners_from_centre, iou
 
 IOU_THRESHOLD = 0.5
 RECALL_LEVELS = 101
+# Predictions below this score don't count as shown to anyone.
+LEAST_SCORE = 0.25
 
 
 def annotation_corners(annotations: DataFrame) -> DataFrame:
@@ -82,6 +84,42 @@ def match_predictions(predictions: DataFrame, annotations: DataFrame) -> DataFra
             .withColumn("tp", F.col("ann_id").isNotNull()).drop("ann_id"))
 
 
+def class_confusion(predictions: DataFrame, annotations: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
+    """Boxes per model, true class and predicted class; -1 stands for a box without a partner.
+
+    Boxes of all classes are paired within an image by overlap, the best first, each box once.  An image holds few
+    pairs that overlap enough, so its pairs are settled in one array.  Boxes without a partner are what is left of
+    the totals per class.
+    """
+    gt = annotations.select("ann_id", "node_id", "image_id", F.col("class_id").alias("true_class"),
+                            *[F.col(c).alias(f"g_{c}") for c in ("cx", "cy", "w", "h")])
+    shown = predictions.where(F.col("score") >= least_score)
+    pairs = (shown.join(gt, ["node_id", "image_id"]).withColumn("iou", iou(_corners(""), _corners("g_")))
+             .where(F.col("iou") >= IOU_THRESHOLD)
+             .groupBy("model_id", "image_id")
+             .agg(F.array_sort(F.collect_list(F.struct((-F.col("iou")).alias("_order"), "ann_id", "pred_id", "true_class",
+                                                       F.col("class_id").alias("predicted_class")))).alias("_pairs")))
+    taken = F.aggregate("_pairs", F.slice("_pairs", 1, 0), lambda kept, pair: F.when(
+        F.exists(kept, lambda k: (k["ann_id"] == pair["ann_id"]) | (k["pred_id"] == pair["pred_id"])), kept)
+        .otherwise(F.concat(kept, F.array(pair))))
+    matched = (pairs.select("model_id", F.explode(taken).alias("p"))
+               .groupBy("model_id", "p.true_class", "p.predicted_class").agg(F.count("*").alias("boxes")))
+    models = predictions.groupBy("model_id").agg(F.first("node_id").alias("node_id"))
+    classes = annotations.groupBy("node_id", F.col("class_id").alias("true_class")).agg(F.count("*").alias("boxes"))
+    missed = _left_over(models.join(classes, "node_id"), matched, "true_class").withColumn("predicted_class", F.lit(-1))
+    given = shown.groupBy("model_id", F.col("class_id").alias("predicted_class")).agg(F.count("*").alias("boxes"))
+    invented = _left_over(given, matched, "predicted_class").withColumn("true_class", F.lit(-1))
+    return (matched.unionByName(missed).unionByName(invented).join(models, "model_id")
+            .select("model_id", F.col("true_class").cast("int"), F.col("predicted_class").cast("int"), "node_id", "boxes"))
+
+
+def _left_over(totals: DataFrame, matched: DataFrame, side: str) -> DataFrame:
+    """Boxes per model and class of one side that ``matched`` leaves without a partner."""
+    used = matched.groupBy("model_id", side).agg(F.sum("boxes").alias("_used"))
+    left = totals.join(used, ["model_id", side], "left")
+    return (left.select("model_id", side, (F.col("boxes") - F.coalesce("_used", F.lit(0))).alias("boxes")).where("boxes > 0"))
+
+
 def average_precision(matched: DataFrame, annotations: DataFrame) -> DataFrame:
     """AP per model and class with ground truth on the model's node (0 without predictions)."""
     n_gt = annotations.groupBy("node_id", "class_id").agg(F.count("*").alias("n_gt"))

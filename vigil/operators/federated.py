@@ -97,6 +97,29 @@ def average(kept: DataFrame, weight_updates: DataFrame, keys: list[str]) -> Data
     return averaged.select(*cols).unionByName(copied.select(*cols))
 
 
+def divergence(kept: DataFrame, averages: DataFrame, weight_updates: DataFrame, keys: list[str]) -> DataFrame:
+    """Distance of every kept update from its group's average, over the float tensors that entered it.
+
+    Chunks are compared one by one and only sums travel on.  ``relative`` is the distance over the average's own
+    length, null where that is 0.  An update that shares no tensor with the average has distance 0 over 0 elements.
+    """
+    rows = chunks_once(weight_updates).where("is_float").select("update_id", "tensor", "chunk", F.col("shape").alias("_shape"), "values")
+    means = averages.where("is_float").select(*keys, "tensor", "chunk", "shape", F.col("values").alias("_mean"))
+
+    def squares(of: F.Column) -> F.Column:
+        return F.aggregate(of, F.lit(0.0), lambda total, x: total + x * x)
+
+    apart = F.zip_with("values", "_mean", lambda x, m: x.cast("double") - m.cast("double"))
+    compared = (kept.join(rows, "update_id").join(means, [*keys, "tensor", "chunk"]).where("shape = _shape")
+                .groupBy(*keys, "update_id")
+                .agg(F.sum(F.size("values")).alias("elements"), F.sum(squares(apart)).alias("_apart"),
+                     F.sum(squares(F.transform("_mean", lambda m: m.cast("double")))).alias("_length")))
+    return kept.join(compared, [*keys, "update_id"], "left").select(
+        *keys, "sender_node", "update_id", F.coalesce("elements", F.lit(0)).cast("long").alias("elements"),
+        F.coalesce(F.sqrt("_apart"), F.lit(0.0)).alias("distance"),
+        F.when(F.col("_length") > 0, F.sqrt("_apart") / F.sqrt("_length")).alias("relative"))
+
+
 def latest_per_sender(updates: DataFrame, keys: list[str]) -> DataFrame:
     """Per ``keys`` and sender the update with the greatest ts, ties the earlier (arrival_ts, update_id)."""
     best = F.max_by(F.struct(*updates.columns),

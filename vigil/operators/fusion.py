@@ -49,7 +49,13 @@ def merge_maps(maps: F.Column) -> F.Column:
 
 def fuse_sites(labelled: DataFrame, rosters: DataFrame, rules: RuleSet,
                anchor: str = ANCHOR_DEVICE, tolerance_us: int = DEFAULT_TOLERANCE_US) -> DataFrame:
-    """Fused rows: site_id, frame_seq, zone, det_id, ts, flags, global_status."""
+    """Fused rows: site_id, frame_seq, zone, det_id, ts, flags, global_status; see ``fuse_with_sources``."""
+    return fuse_with_sources(labelled, rosters, rules, anchor, tolerance_us).drop("roster", "sources")
+
+
+def fuse_with_sources(labelled: DataFrame, rosters: DataFrame, rules: RuleSet,
+                      anchor: str = ANCHOR_DEVICE, tolerance_us: int = DEFAULT_TOLERANCE_US) -> DataFrame:
+    """Fused rows with their site's ``roster`` and ``sources``: the key and camera of each row matched to them."""
     dim = checked_broadcast(rosters.select("site_id", "roster"))
     # The labelled rows feed both sides of the join: store them once instead of computing them twice.
     rows = materialize(labelled.filter(F.col("ts").isNotNull()).join(dim, "site_id"))
@@ -68,10 +74,12 @@ def fuse_sites(labelled: DataFrame, rosters: DataFrame, rules: RuleSet,
                        F.first("roster").alias("roster"),
                        F.count("*").alias("_peers"),
                        F.collect_list(renamed_flags(F.col("match.flags"), F.col("device_id")))
-                       .alias("_peer_flags")))
+                       .alias("_peer_flags"),
+                       F.collect_list(F.struct("device_id", *[F.col(f"match.{c}").alias(c) for c in ROW_KEY]))
+                       .alias("sources")))
     complete = per_anchor.filter(F.col("_peers") == F.size("roster") - 1)
     flags = sorted_map(F.map_concat(renamed_flags(F.col("anchor_flags"), F.lit(anchor)),
                                     merge_maps(F.col("_peer_flags"))))
-    fused = complete.select("site_id", *ROW_KEY, "ts", flags.alias("flags"), "roster")
+    fused = complete.select("site_id", *ROW_KEY, "ts", flags.alias("flags"), "roster", "sources")
     return fused.select("site_id", *ROW_KEY, "ts", "flags",
-                        rules.status(F.col("flags"), F.col("roster")).alias("global_status"))
+                        rules.status(F.col("flags"), F.col("roster")).alias("global_status"), "roster", "sources")

@@ -36,3 +36,9 @@ def model_acceptance(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     scores = ev.map50(t.predictions, t.annotations)
     return ev.acceptance_track(scores, ev.best_so_far(scores))
+
+
+def class_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which object classes each model mixes up, misses or invents on its node's validation images."""
+    t = _tables(spark, data_dir)
+    return ev.class_confusion(t.predictions, t.annotations)

@@ -56,9 +56,13 @@ def _round_members(t: Tables) -> DataFrame:
     return members.join(windows, ["receiver_node", "seq"])
 
 
-def _round_models(t: Tables) -> DataFrame:
+def _round_kept(t: Tables) -> DataFrame:
     kept = materialize(keep_latest_in_window(_round_members(t), ["receiver_node", "window_no"]))
-    kept = kept.select("receiver_node", "window_no", "opened_at", F.col("seq").alias("update_id"), "arrival_ts")
+    return kept.select("receiver_node", "window_no", "opened_at", "sender_node", F.col("seq").alias("update_id"), "arrival_ts")
+
+
+def _round_models(t: Tables) -> DataFrame:
+    kept = _round_kept(t)
     keys = ["receiver_node", "window_no"]
     model = fed.average(kept, t.weight_updates, keys)
     opened = kept.groupBy(*keys).agg(F.first("opened_at").alias("opened_at"))
@@ -81,3 +85,16 @@ def model_history(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = F.max("window_no").over(Window.partitionBy("receiver_node"))
     return rounds.select("receiver_node", "window_no", "opened_at", "models", "tensors",
                          (F.col("window_no") == latest).alias("is_current"))
+
+
+def round_windows(t: Tables) -> DataFrame:
+    """One row per window of model updates: ``receiver_node``, ``window_no`` and ``opened_at``."""
+    return _round_kept(t).select("receiver_node", "window_no", "opened_at").distinct()
+
+
+def update_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each sender's model lies from the round average that it entered."""
+    t, keys = _tables(spark, data_dir), ["receiver_node", "window_no"]
+    kept = _round_kept(t)
+    averages = materialize(fed.average(kept.select(*keys, "update_id", "arrival_ts"), t.weight_updates, keys))
+    return fed.divergence(kept.select(*keys, "sender_node", "update_id"), averages, t.weight_updates, keys)

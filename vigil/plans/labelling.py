@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,10 +11,10 @@ from vigil.functions.geometry import clamp_zone
 from vigil.functions.timefmt import utc_day, utc_hour
 from vigil.operators import detections as det
 from vigil.operators.asof import nearest_asof
-from vigil.operators.fusion import ANCHOR_DEVICE, ROW_KEY, fuse_sites, site_rosters
+from vigil.operators.fusion import ANCHOR_DEVICE, ROW_KEY, fuse_sites, fuse_with_sources, site_rosters
 from vigil.operators.labelling import (label_detections, labelling_input,
                                        rule_condition_checks as condition_checks)
-from vigil.operators.rules import load_rules
+from vigil.operators.rules import SAFE_STATUS, RuleSet, failed_requirements, load_rules, rule_rows
 from vigil.operators.sequence import dense_index
 from vigil.session import ensure_utc, materialize
 from vigil.sources.tables import Tables
@@ -132,18 +134,85 @@ def status_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     and rows of one status): it is constant within a run.  Both orderings are
     computed in hour blocks, so a busy site is not sorted in one task.
     """
-    fused = materialize(site_status_fusion(spark, data_dir))
+    return _periods(_runs(materialize(site_status_fusion(spark, data_dir))))
+
+
+def _runs(fused: DataFrame) -> DataFrame:
+    """Fused rows with ``idx``, their place in their site, and ``run``, which tells runs of one status apart."""
     order = ["ts", "frame_seq", "zone", "det_id"]
     block = F.floor(F.unix_micros("ts") / F.lit(HOUR_US)).cast("long")
     ranked = dense_index(fused, ["site_id"], order, block, out="idx")
     ranked = dense_index(ranked, ["site_id", "global_status"], order, block, out="idx_status")
-    runs = (ranked.groupBy("site_id", "global_status", (F.col("idx") - F.col("idx_status")).alias("run"))
+    return ranked.withColumn("run", F.col("idx") - F.col("idx_status")).drop("idx_status")
+
+
+def _periods(rows: DataFrame, *also: str) -> DataFrame:
+    """One numbered row per run, with the columns ``also`` of its key."""
+    runs = (rows.groupBy("site_id", "global_status", "run")
             .agg(F.min("idx").alias("first_idx"), F.min_by("ts", "idx").alias("started_at"),
                  F.max_by("ts", "idx").alias("ended_at"), F.count("*").alias("rows")))
     numbered = dense_index(runs, ["site_id"], ["first_idx"],
                            F.floor(F.col("first_idx") / F.lit(1 << 16)).cast("long"), out="segment_no")
     return numbered.select("site_id", F.col("segment_no").cast("int"), "global_status",
-                           "started_at", "ended_at", "rows")
+                           "started_at", "ended_at", "rows", *also)
+
+
+def _fused_with_sources(t: Tables, rules: RuleSet) -> DataFrame:
+    labelled = label_detections(t.frames, t.zones, t.detections, rules)
+    return materialize(fuse_with_sources(labelled, site_rosters(t.topology), rules))
+
+
+def incident_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every unsafe period of a site with, for each of its cameras, the frame that shows the violation best."""
+    t = _tables(spark, data_dir)
+    rules = load_rules(t.safety_rules)
+    fused = materialize(_runs(_fused_with_sources(t, rules)))
+    run = ["site_id", "global_status", "run"]
+    incidents = materialize(_periods(fused, "run").where(F.col("global_status") != SAFE_STATUS))
+    labels = {r.nome: r.label for r in sorted(rules.global_, key=lambda r: (r.prioridade, r.rule_id), reverse=True)}
+    label = F.from_json(F.lit(json.dumps(labels)), "map<string,string>")[F.col("global_status")]
+    used = F.concat(F.col("sources"), F.array(F.struct(F.lit(ANCHOR_DEVICE).alias("device_id"), *ROW_KEY)))
+    shown = (fused.where(F.col("global_status") != SAFE_STATUS).select(*run, "flags", label.alias("_label"), F.explode(used).alias("s"))
+             .where(F.col("s.det_id").isNotNull() & (F.try_element_at("flags", F.concat("_label", F.lit("_"), "s.device_id")) == 1))
+             .select(*run, "s.device_id", "s.det_id").distinct())
+    persons = det.person_filter(t.detections).select("det_id", "frame_seq", F.col("ts").alias("seen_at"), "confidence")
+    known = F.col("confidence").isNotNull() & ~F.isnan("confidence")
+    order = F.struct(known, F.when(known, F.col("confidence")).otherwise(0.0), -F.col("det_id"))
+    best = (shown.join(persons, "det_id").groupBy(*run, "device_id")
+            .agg(F.count("*").alias("flagged_rows"),
+                 F.max_by(F.struct("det_id", "frame_seq", "seen_at", "confidence"), order).alias("b"))
+            .select(*run, "device_id", "flagged_rows", "b.*"))
+    images = det.frames_once(t.frames).select("frame_seq", "pixels")
+    cameras = t.topology.select("site_id", "device_id").distinct()
+    return (incidents.join(cameras, "site_id").join(best.join(images, "frame_seq", "left"), [*run, "device_id"], "left")
+            .select("site_id", "segment_no", "device_id", "global_status", "started_at", "ended_at",
+                    F.coalesce("flagged_rows", F.lit(0)).cast("long").alias("flagged_rows"),
+                    "det_id", "frame_seq", "seen_at", "confidence", "pixels"))
+
+
+def global_rule_blockers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each camera alone kept a global rule from firing, per site, rule and required camera.
+
+    A site shows few distinct combinations of flags, so rules are tried on those, not on every row.
+    """
+    t = _tables(spark, data_dir)
+    rules = load_rules(t.safety_rules)
+    flags = F.map_from_entries("_flags")
+    seen = (_fused_with_sources(t, rules).groupBy("site_id", "roster", F.array_sort(F.map_entries("flags")).alias("_flags"))
+            .agg(F.count("*").alias("n")))
+    tried = (seen.select("site_id", "n", "roster", flags.alias("flags"), F.explode(rule_rows(rules.global_)).alias("rule"))
+             .withColumn("_failed", failed_requirements(F.col("rule"), F.col("flags"), F.col("roster"))))
+    alone = (F.size("_failed") == 1) & (F.get("_failed", 0)["device_id"] == F.col("q.device_id"))
+    return (tried.select("site_id", "n", "rule.rule_id", "rule.nome", "_failed", F.explode("rule.requirements").alias("q"))
+            .groupBy("site_id", "rule_id", "q.device_id", "nome")
+            .agg(F.sum("n").alias("fused_rows"), F.sum(F.when(F.size("_failed") == 0, F.col("n")).otherwise(0)).alias("matched"),
+                 F.sum(F.when(alone, F.col("n")).otherwise(0)).alias("blocked")))
+
+
+def people_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every detected person in the camera's full view, once however many zones show them."""
+    t = _tables(spark, data_dir)
+    return det.people_positions(t.frames, t.zones, t.detections)
 
 
 def status_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -101,6 +101,7 @@ SINKS = {
     "param_round_aggregation": Sink("parameter_rounds", ("receiver",), ("window_no",), key=("receiver", "window_no")),
     "weight_round_aggregation": Sink("models", ("window_no",), ("receiver_node", "tensor", "chunk"),
                                      key=("receiver_node", "window_no", "tensor", "chunk")),
+    "round_result_publish": Sink("outgoing_results", ("kind",), ("sent_at",), key=("kind", "sender_node", "item", "recipient_node")),
     "winner_updates": Sink("parameter_updates", key=("node_id", "payload")),
     "zone_upload_merge": Sink("current_zones", ("site_id",), versioned=True),
     "roster_build": Sink("rosters", ("receiver_node",), versioned=True),

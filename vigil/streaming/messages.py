@@ -13,6 +13,8 @@ from vigil.sources.tables import read_stream
 
 _KEPT = T.StructType([T.StructField("msg_seq", T.LongType()), T.StructField("receiver", T.StringType()),
                       T.StructField("sender_id", T.StringType()), T.StructField("sent_ts", T.DoubleType())])
+_DECODED = ("msg_seq bigint, receiver string, arrival_ts timestamp, kind string, sender_key string, own boolean, valid_json boolean, "
+            "sender_id string, sent_ts double, params map<string,string>, label_rows int, reason string")
 _MARK = T.StructType([T.StructField("high_water", T.DoubleType())])
 
 
@@ -57,6 +59,7 @@ def message_decode_stream_query(messages: DataFrame, folder: str, available_now:
         # Appends keyed by msg_seq; rows already stored (a replayed batch) are skipped.
         from vigil.streaming.ingest import _stored_keys
         spark = batch.sparkSession
+        batch = batch.persist()
         for name, rows in (("accepted", batch.filter("reason IS NULL")), ("quarantine", batch.filter("reason IS NOT NULL"))):
             path = f"{folder}/{name}"
             stored = _stored_keys(spark, path, ["msg_seq"])
@@ -66,8 +69,26 @@ def message_decode_stream_query(messages: DataFrame, folder: str, available_now:
             if name == "accepted":
                 writer = writer.partitionBy("kind")
             writer.parquet(path)
+        batch.unpersist()
 
     w = decoded.writeStream.foreachBatch(write).option("checkpointLocation", f"{folder}/checkpoint")
     if available_now:
         w = w.trigger(availableNow=True)
     return w.start()
+
+
+def decoded_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted and quarantined messages of a decoding stream, as one table."""
+    accepted, rejected = (spark.read.schema(_DECODED).parquet(f"{folder}/{name}").select(*msg.DECODED_COLUMNS)
+                          for name in ("accepted", "quarantine"))
+    return accepted.unionByName(rejected)
+
+
+def message_log_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Read the message log as a stream into a table per kind and a quarantine table; return both.
+
+    Given the ``folder`` of an earlier run, it goes on from that run's checkpoint.
+    """
+    folder = folder or run_folder(spark, "message_log_stream")
+    message_decode_stream_query(read_stream(spark, data_dir, "messages"), folder).awaitTermination()
+    return decoded_tables(spark, folder)
