@@ -7,10 +7,11 @@ text needs only a short stretch of the clock to fill all coordinates, so a signa
 hash per window, not one per window and coordinate.  Two coordinates agree with a probability equal
 to the weighted Jaccard similarity.
 
-Texts that share a band of coordinates are candidates.  In each bucket a few pivots are compared with
-all members by their exact similarity, and rounds go on while a bucket holds members of several
-classes that have not been compared; so no bucket emits all its pairs and no link is lost.  Equal
-texts are one node from the start, however many there are.
+Texts that share a band of coordinates are candidates.  In each bucket one pivot is compared with all members by
+their exact similarity: the member that meets most other texts over all bands.  Among edited copies that is the
+original, which links them at once.  Buckets that still hold several classes are settled in blocks: a matrix product
+counts the windows that any two members share, and only links between classes leave the task.  So no bucket emits all
+its pairs and no link is lost.  Equal texts are one node from the start, however many there are.
 
 Null texts and texts without words are alike to nothing: each is a class of its own.  Texts of fewer
 than five words have one window.  Repeated rows fall in one class.
@@ -32,9 +33,13 @@ from vigil.llm.tables import by_slice, empty_text, read_table, stored
 
 WINDOW = 5
 SIMILARITY = 0.8
-BANDS = 24
-ROWS = 5
+# Texts at SIMILARITY share a band with a chance of 0.994, texts at half of it with one of 0.02.
+BANDS = 28
+ROWS = 8
 COORDINATES = BANDS * ROWS
+# Members of a bucket, and windows that they share, compared in one matrix.
+BLOCK = 1024
+COLUMNS = 4096
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _BASE = 0xD6E8FEB86659FD93
@@ -155,36 +160,60 @@ def linked(pairs: DataFrame, elements: DataFrame, least: float) -> DataFrame:
     return pairs.join(one.hint("merge"), "a").join(two.hint("merge"), "b").where(jaccard("_a", "_b") >= least).select("a", "b")
 
 
+def class_links(rows: pd.DataFrame, least: float) -> pd.DataFrame:
+    """One link (a, b) for each two classes of ``rows`` that have members of similarity ``least`` or more."""
+    elements = [np.frombuffer(x, "<u4") for x in rows["elements"]]
+    sizes = np.array([len(x) for x in elements])
+    _, column, held = np.unique(np.concatenate(elements), return_inverse=True, return_counts=True)
+    owner, several = np.repeat(np.arange(len(rows)), sizes), held > 1
+    column, owner = (np.cumsum(several) - 1)[column[several[column]]], owner[several[column]]
+    order = np.argsort(column, kind="stable")
+    column, owner, shared = column[order], owner[order], np.zeros((len(rows), len(rows)), np.float32)
+    for start in range(0, int(several.sum()), COLUMNS):
+        part = slice(*np.searchsorted(column, [start, start + COLUMNS]))
+        table = np.zeros((len(rows), COLUMNS), np.float32)
+        table[owner[part], column[part] - start] = 1
+        shared += table @ table.T
+    _, label = np.unique(rows["label"], return_inverse=True)
+    one, two = np.nonzero((shared >= least * (sizes[:, None] + sizes - shared)) & (label[:, None] < label))
+    _, first = np.unique(label[one] * len(rows) + label[two], return_index=True)
+    keys = rows["key"].to_numpy()
+    return pd.DataFrame({"a": keys[one[first]], "b": keys[two[first]]})
+
+
+def links_in_blocks(members: DataFrame, elements: DataFrame, least: float) -> DataFrame:
+    """Links between the classes that share a bucket of ``members``: ``key``, ``bucket``, ``label``.
+
+    Large buckets are cut into blocks, and every two blocks meet in a group of their own.
+    """
+    blocks = members.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("_blocks"))
+    mine = F.pmod(F.xxhash64("key"), F.col("_blocks")).cast("int")
+    dealt = (members.join(blocks.hint("merge"), "bucket").withColumn("_mine", mine)
+             .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+             .select("key", "label", "bucket", F.least("_mine", "_other").alias("i"), F.greatest("_mine", "_other").alias("j")))
+    return (dealt.join(elements.hint("merge"), "key").groupBy("bucket", "i", "j")
+            .applyInPandas(lambda rows: class_links(rows, least), "a binary, b binary"))
+
+
 def text_links(rows: DataFrame, least: float) -> DataFrame:
     """Columns ``key`` and ``label`` of all texts that share a band with another: the label is the class."""
-    nodes = rows.groupBy("key").agg(F.first("bands").alias("bands"))
-    buckets = nodes.select("key", F.explode("bands").alias("bucket"))
-    shared = buckets.groupBy("bucket").count().where("count > 1").select("bucket")
-    members = stored(buckets.join(shared.hint("merge"), "bucket").select("key", "bucket"))
-    nodes = stored(members.select("key").distinct())
+    nodes = rows.groupBy("key").agg(F.first("bands").alias("bands"), F.first(F.octet_length("elements")).alias("size"))
+    buckets = nodes.select("key", "size", F.explode("bands").alias("bucket"))
+    shared = buckets.groupBy("bucket").agg(F.count("*").alias("_met")).where("_met > 1")
+    members = stored(buckets.join(shared.hint("merge"), "bucket"))
+    nodes = stored(members.groupBy("key").agg(F.sum("_met").alias("met")))
     elements = stored(rows.join(nodes, "key", "left_semi").groupBy("key").agg(F.first("elements").alias("elements")))
-    links, labels, spread = None, None, 1
-    while True:
-        # A bucket's pivots: the least member of each of ``spread`` hashed shares.
-        share = F.pmod(F.xxhash64("key", F.lit(spread)), F.lit(spread))
-        pivots = stored(members.groupBy("bucket", share.alias("_s")).agg(F.min("key").alias("pivot")).select("bucket", "pivot"))
-        pairs = (members.join(pivots.hint("merge"), "bucket").where("key != pivot")
-                 .select(F.least("key", "pivot").alias("a"), F.greatest("key", "pivot").alias("b")).distinct())
-        if links is not None:  # members of one class need no further link
-            pairs = (pairs.join(labels.select(F.col("key").alias("a"), F.col("label").alias("_a")).hint("merge"), "a")
-                     .join(labels.select(F.col("key").alias("b"), F.col("label").alias("_b")).hint("merge"), "b")
-                     .where("_a != _b").select("a", "b"))
-        found = linked(pairs, elements, least)
-        links = stored(found if links is None else links.union(found))
-        labels = component_labels(nodes, links)
-        # A pivot has met its whole bucket.  Buckets with one class left have no more to say.
-        left = members.join(pivots.withColumnRenamed("pivot", "key").hint("merge"), ["bucket", "key"], "left_anti")
-        open_ = (left.join(labels.hint("merge"), "key").groupBy("bucket").agg(F.min("label").alias("_x"), F.max("label").alias("_y"))
-                 .where("_x != _y").select("bucket"))
-        members = stored(left.join(open_.hint("merge"), "bucket").select("key", "bucket"))
-        if members.isEmpty():
-            return labels
-        spread *= 4
+    pivots = (members.join(nodes.hint("merge"), "key").groupBy("bucket").agg(F.max(F.struct("met", "key", "size")).alias("_p"))
+              .select("bucket", F.col("_p.key").alias("pivot"), F.col("_p.size").alias("_size")))
+    # Texts of too different sizes can't be alike.
+    pairs = (members.join(pivots.hint("merge"), "bucket").where("key != pivot")
+             .where(F.least("size", "_size") >= least * F.greatest("size", "_size"))
+             .select(F.least("key", "pivot").alias("a"), F.greatest("key", "pivot").alias("b")).distinct())
+    links = stored(linked(pairs, elements, least))
+    labelled = stored(members.select("key", "bucket").join(component_labels(nodes.select("key"), links).hint("merge"), "key"))
+    several = labelled.groupBy("bucket").agg(F.min("label").alias("_x"), F.max("label").alias("_y")).where("_x != _y").select("bucket")
+    found = links_in_blocks(labelled.join(several.hint("merge"), "bucket"), elements, least)
+    return component_labels(nodes.select("key"), stored(links.union(found)))
 
 
 def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY, doc_id: str = "doc_id",
