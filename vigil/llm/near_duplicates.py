@@ -203,14 +203,16 @@ def text_links(rows: DataFrame, least: float) -> DataFrame:
     members = stored(buckets.join(shared.hint("merge"), "bucket"))
     nodes = stored(members.groupBy("key").agg(F.sum("_met").alias("met")))
     elements = stored(rows.join(nodes, "key", "left_semi").groupBy("key").agg(F.first("elements").alias("elements")))
-    pivots = (members.join(nodes.hint("merge"), "key").groupBy("bucket").agg(F.max(F.struct("met", "key", "size")).alias("_p"))
-              .select("bucket", F.col("_p.key").alias("pivot"), F.col("_p.size").alias("_size")))
+    pivots = stored(members.join(nodes.hint("merge"), "key").groupBy("bucket").agg(F.max(F.struct("met", "key", "size")).alias("_p"))
+                    .select("bucket", F.col("_p.key").alias("pivot"), F.col("_p.size").alias("_size")))
     # Texts of too different sizes can't be alike.
     pairs = (members.join(pivots.hint("merge"), "bucket").where("key != pivot")
              .where(F.least("size", "_size") >= least * F.greatest("size", "_size"))
              .select(F.least("key", "pivot").alias("a"), F.greatest("key", "pivot").alias("b")).distinct())
     links = stored(linked(pairs, elements, least))
-    labelled = stored(members.select("key", "bucket").join(component_labels(nodes.select("key"), links).hint("merge"), "key"))
+    # A pivot has met its whole bucket, so pairs of texts are settled by now.
+    left = members.join(pivots.hint("merge"), "bucket").where("key != pivot").select("key", "bucket")
+    labelled = stored(left.join(component_labels(nodes.select("key"), links).hint("merge"), "key"))
     several = labelled.groupBy("bucket").agg(F.min("label").alias("_x"), F.max("label").alias("_y")).where("_x != _y").select("bucket")
     found = links_in_blocks(labelled.join(several.hint("merge"), "bucket"), elements, least)
     return component_labels(nodes.select("key"), stored(links.union(found)))
