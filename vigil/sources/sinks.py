@@ -102,7 +102,7 @@ SINKS = {
     "weight_round_aggregation": Sink("models", ("window_no",), ("receiver_node", "tensor", "chunk"),
                                      key=("receiver_node", "window_no", "tensor", "chunk")),
     "round_result_publish": Sink("outgoing_results", ("kind",), ("sent_at",), key=("kind", "sender_node", "item", "recipient_node")),
-    "winner_updates": Sink("parameter_updates", key=("node_id", "payload")),
+    "winner_updates": Sink("parameter_updates", key=("node_id", "winner")),
     "zone_upload_merge": Sink("current_zones", ("site_id",), versioned=True),
     "roster_build": Sink("rosters", ("receiver_node",), versioned=True),
     "model_acceptance": Sink("served_models", ("node_id",), ("round",), versioned=True),
