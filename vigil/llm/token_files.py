@@ -18,6 +18,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -106,8 +107,12 @@ def unpack(words: np.ndarray, offsets: np.ndarray, escapes: np.ndarray, n_ids: i
     return grid[:, :BLOCK].reshape(-1)[:n_ids]
 
 
+@lru_cache(maxsize=1)
 def library_encoder(tokenizer_json: str) -> ChunkEncoder:
-    """Encoder of texts by a tokenizer file's JSON; special tokens in a text are ordinary text."""
+    """Encoder of texts by a tokenizer file's JSON; special tokens in a text are ordinary text.
+
+    A worker process keeps it, with the chunks it knows, from one task to the next.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_str(tokenizer_json)
