@@ -10,13 +10,15 @@ that it touches are taken instead, whole.  Within the region every line is kept,
 Forms and elements left out by class may also be wrappers of the layout.  One that holds the page's
 largest article or main element stays, and on pages without such elements one that holds most of the text.
 
-Null pages are empty, and pages without text give an empty text.  Elements that are never closed end
-with the page, or where an enclosing element closes.
+Null pages are empty, and pages without text give an empty text.  Paragraphs, list items and table cells
+that are never closed end where the next one starts, as in HTML; other elements end with the page, or where
+an enclosing element closes.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from html.parser import HTMLParser
 
 import numpy as np
@@ -32,6 +34,17 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 NO_CONTENT = frozenset("nav footer aside script style noscript template head title iframe object svg canvas button select "
                        "textarea dialog menu".split())
 CONTENT = frozenset(("article", "main"))
+ENDS_PARAGRAPH = frozenset("address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer form "
+                           "h1 h2 h3 h4 h5 h6 header hgroup hr main menu nav ol p pre search section summary table ul".split())
+# By started element: the open elements that it ends, and those that shield what lies outside them.
+ENDS = {
+    **dict.fromkeys(ENDS_PARAGRAPH, (("p",), ("table", "td", "th", "caption", "button", "object", "template"))),
+    "li": (("li",), ("ul", "ol", "menu")),
+    **dict.fromkeys(("dt", "dd"), (("dt", "dd"), ("dl",))),
+    **dict.fromkeys(("td", "th"), (("td", "th"), ("tr", "table"))),
+    "tr": (("tr",), ("table",)),
+    **dict.fromkeys(("tbody", "thead", "tfoot"), (("tbody", "thead", "tfoot"), ("table",))),
+}
 # Class, id or role names of elements that hold no content: one or more of these words and nothing else.
 NO_CONTENT_NAMES = re.compile(
     r"(?:^|\s)(?:(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|gdpr|nav\w*|menu|breadcrumbs?|sidebar|footer|"
@@ -50,6 +63,8 @@ class Lines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[list[tuple[str, tuple[int, ...]]], int, int]] = []
         self.open: list[tuple[str, bool, bool]] = []
+        self.places: defaultdict[str, list[int]] = defaultdict(lambda: [-1])  # of the open elements, by name
+        self.blocks = [-1]
         self.text: list[tuple[str, tuple[int, ...]]] = []
         self.around: tuple[int, ...] = ()
         self.articles: list[tuple[int, ...]] = []
@@ -64,6 +79,11 @@ class Lines(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self.end_line()
+        if tag in ENDS:
+            ended, shields = ENDS[tag]
+            place = max(self.places[x][-1] for x in ended)
+            if place > max(self.places[x][-1] for x in shields):
+                self.close_from(place)
         self.tags += not self.hidden
         if tag in VOID:
             return
@@ -71,6 +91,9 @@ class Lines(HTMLParser):
         hides = tag in NO_CONTENT or (tag == "header" and not self.content) or any(k == "hidden" for k, _ in attrs)
         wraps = tag == "form" or (tag not in CONTENT and tag not in ("html", "body") and bool(names)
                                   and NO_CONTENT_NAMES.search(names) is not None)
+        self.places[tag].append(len(self.open))
+        if tag not in INLINE:
+            self.blocks.append(len(self.open))
         self.open.append((tag, hides, wraps))
         self.hidden += hides
         if wraps:
@@ -85,16 +108,22 @@ class Lines(HTMLParser):
         self.tags += not self.hidden
         if tag not in INLINE:
             self.end_line()
-        if not any(x[0] == tag for x in self.open):
-            return
-        while self.open:
+        place = self.places[tag][-1]
+        # The end of an inline element leaves blocks that were opened inside it.
+        if place >= 0 and (tag not in INLINE or place > self.blocks[-1]):
+            self.close_from(place)
+
+    def close_from(self, place: int) -> None:
+        """Close the open elements from ``place`` on."""
+        while len(self.open) > place:
             name, hides, wraps = self.open.pop()
+            self.places[name].pop()
+            if name not in INLINE:
+                self.blocks.pop()
             self.hidden -= hides
             self.content -= name in CONTENT
             if wraps:
                 self.around = self.around[:-1]
-            if name == tag:
-                break
 
     def shown(self) -> list[tuple[str, int, int]]:
         """Text, number of tags and content element of the lines outside elements that hold no content."""

@@ -101,12 +101,24 @@ def mixed_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", so
 
 
 def mixed(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
-    """The mix itself: every row of ``docs`` as often as it is taken."""
+    """The mix itself: every row of ``docs`` as often as it is taken.
+
+    Rows equal in id, source and size share the copies that the mix takes of them.
+    """
     size = F.regexp_count(empty_text(text), F.lit(WORD)).cast("long")
-    taken = (mixed_copies(docs, doc_id, text, source).where("copies > 0").groupBy("doc_id", "source", "size").agg(F.max("copies").alias("copies")))
+    taken = stored(mixed_copies(docs, doc_id, text, source).groupBy("doc_id", "source", "size")
+                   .agg(F.sum("copies").alias("copies"), F.count("*").alias("n")).where("copies > 0"))
     rows = docs.select(F.struct("*").alias("_row"), docs[doc_id].alias("_id"), docs[source].alias("_source"), size.alias("_size"))
     match = F.col("_id").eqNullSafe(F.col("doc_id")) & F.col("_source").eqNullSafe(F.col("source")) & (F.col("_size") == F.col("size"))
-    return rows.join(taken, match).select("_row", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("_row.*")
+    out = rows.join(taken.where("n = 1"), match).select("_row", "copies")
+    repeated = taken.where("n > 1")
+    if not repeated.isEmpty():
+        held = rows.join(repeated, match).withColumn("_hash", F.xxhash64("_row"))
+        block = F.when(F.col("n") > LARGE_CELL, F.shiftright("_hash", 54)).otherwise(0)
+        ranked = dense_index(held, ["doc_id", "source", "size"], ["_hash"], block, "_place")
+        extra = (F.col("_place") <= F.col("copies") % F.col("n")).cast("long")
+        out = out.union(ranked.select("_row", F.floor(F.col("copies") / F.col("n")) + extra)).where("copies > 0")
+    return out.select("_row", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("_row.*")
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ Queries and vectors meet in blocks: each pair of blocks is a task of bounded siz
 query's k best.  All vectors are searched, so recall depends on the confidence alone.
 
 Vectors that are null, zero, of another length than most, or hold null or non-finite components take no
-part.  Repeated vectors are all candidates; ties go to the smaller id.
+part.  Equal vectors of different ids are all candidates; ties go to the smaller id.  Rows that repeat an id
+count once, by the smallest of their vectors.
 """
 
 from __future__ import annotations
@@ -82,7 +83,8 @@ def usable(vectors: DataFrame, vec_id: str, vector: str) -> DataFrame:
     clean = (vectors.select(vectors[vec_id].alias("vec_id"), vectors[vector].cast("array<double>").alias("vector"))
              .where(F.col("vec_id").isNotNull() & (F.size("vector") > 0) & finite & F.exists("vector", lambda x: x != 0)))
     common = clean.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").limit(1).collect()
-    return clean.where(F.size("vector") == (common[0]["n"] if common else 0))
+    fitting = clean.where(F.size("vector") == (common[0]["n"] if common else 0))
+    return fitting.groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
 
 def nearest_vectors(vectors: DataFrame, is_query, nearest: int = NEAREST, vec_id: str = "vec_id",
