@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import functions as F
+
 from tests.oracle import _rows
 from vigil.plans import evaluation, federated, frames, labelling, messages
-from vigil.streaming import alarms, ingest, rounds, scores, weights
+from vigil.streaming import alarms, ingest, rounds, scores
 from vigil.streaming import labelling as labelling_streams
 from vigil.streaming import messages as message_streams
-from vigil.streaming.runner import start_heartbeats, write_heartbeat
 
 
 def _same(a, b):
@@ -21,17 +23,28 @@ def test_stale_filter_stream_equals_batch(spark, sf001_dir):
     assert _same(message_streams.stale_filter_stream(spark, sf001_dir), batch)
 
 
-def test_alarm_stream_equals_batch(spark, sf001_dir):
-    batch = frames.alarm_telemetry(spark, sf001_dir)
-    assert _same(alarms.alarm_stream(spark, sf001_dir), batch)
-
-
-def test_labelling_stream_equals_batch(spark, sf001_dir):
-    assert _same(labelling_streams.labelling_stream(spark, sf001_dir), labelling.detection_labelling(spark, sf001_dir))
-
-
-def test_param_round_stream_equals_batch(spark, sf001_dir):
-    assert _same(rounds.param_round_stream(spark, sf001_dir), messages.param_round_aggregation(spark, sf001_dir))
+@pytest.mark.parametrize("stream, batch, tables", [
+    (alarms.alarm_stream, frames.alarm_telemetry, {"frames": "frame_seq", "detections": "det_id"}),
+    (labelling_streams.labelling_stream, labelling.detection_labelling, {"frames": "frame_seq", "detections": "det_id"}),
+    (labelling_streams.fusion_stream, labelling.site_status_fusion, {"frames": "frame_seq", "detections": "det_id"}),
+    (rounds.param_round_stream, messages.param_round_aggregation, {"messages": "msg_seq", "announcements": "ann_seq"}),
+    (rounds.weight_round_stream, federated.weight_round_aggregation, {"weight_updates": "chunk + update_id", "announcements": "ann_seq"}),
+    (scores.best_score_stream, evaluation.best_so_far_gate, {"predictions": "pred_id"})])
+def test_late_rows_and_restarts_leave_no_trace(spark, sf001_dir, scratch_dir, stream, batch, tables):
+    """Rows of all times arrive in each of three runs, and the last run also repeats rows of the first."""
+    data = f"{scratch_dir}/data"
+    for name in {"zones", "safety_rules", "topology", "annotations"} - set(tables):
+        spark.read.parquet(f"{sf001_dir}/{name}.parquet").write.parquet(f"{data}/{name}.parquet")
+    for part in range(3):
+        for name, number in tables.items():
+            rows = spark.read.parquet(f"{sf001_dir}/{name}.parquet")
+            place = F.pmod(F.xxhash64(F.expr(number)), F.lit(3))
+            rows.where((place == part) | ((place == 0) & (part == 2))).write.mode("append").parquet(f"{data}/{name}.parquet")
+        found = stream(spark, data, f"{scratch_dir}/stream")
+    assert _same(found, batch(spark, sf001_dir))
+    for name, number in tables.items():  # each row is stored once; the chunks of an update have no single number
+        stored = spark.read.parquet(f"{scratch_dir}/stream/inputs/{name}").selectExpr("count(*) AS n", f"count(distinct {number}) AS keys").first()
+        assert stored["n"] == stored["keys"] or name == "weight_updates"
 
 
 def test_detection_ingest_stores_each_detection_once(spark, sf001_dir):
@@ -40,40 +53,6 @@ def test_detection_ingest_stores_each_detection_once(spark, sf001_dir):
     assert out.filter("ts IS NULL").filter("reason = 'null_ts'").count() == out.filter("ts IS NULL").count()
 
 
-def test_weight_round_stream_equals_batch(spark, sf001_dir):
-    assert _same(weights.weight_round_stream(spark, sf001_dir), federated.weight_round_aggregation(spark, sf001_dir))
-
-
-def test_best_score_stream_equals_batch(spark, sf001_dir):
-    batch = evaluation.best_so_far_gate(spark, sf001_dir).drop("map50")
-    assert _same(scores.best_score_stream(spark, sf001_dir), batch)
-
-
-def test_alarm_stream_with_frames_a_batch_before_detections(spark, sf001_dir, scratch_dir):
-    """An input that runs ahead does not make the other one's rows late."""
-    folders = {t: f"{scratch_dir}/{t}" for t in ("frames", "detections", "heartbeat", "events", "checkpoint")}
-    tables = {t: spark.read.parquet(f"{sf001_dir}/{t}.parquet") for t in ("frames", "detections")}
-    start_heartbeats(spark, folders["heartbeat"], alarms.EVENTS)
-    zones = spark.read.parquet(f"{sf001_dir}/zones.parquet")
-
-    def run():
-        inputs = [spark.readStream.schema(tables[t].schema).parquet(folders[t]) for t in tables]
-        heartbeats = spark.readStream.schema(alarms.EVENTS).parquet(folders["heartbeat"])
-        (alarms.alarm_events_stream(*inputs, zones, heartbeats).writeStream.format("parquet").option("path", folders["events"])
-         .option("checkpointLocation", folders["checkpoint"]).outputMode("append").trigger(availableNow=True).start().awaitTermination())
-
-    tables["detections"].limit(0).write.parquet(folders["detections"])
-    tables["frames"].write.parquet(folders["frames"])
-    run()
-    tables["detections"].write.mode("append").parquet(folders["detections"])
-    run()
-    write_heartbeat(spark, folders["heartbeat"], alarms.EVENTS, "ts")
-    run()
-    batch = frames.alarm_telemetry(spark, sf001_dir).groupBy("status").count()
-    found = spark.read.parquet(folders["events"]).groupBy("status").count()
-    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, batch.collect()))
-
-
 def test_message_log_goes_on_after_a_stop(spark, odd_dir, scratch_dir):
     from vigil.plans.messages import message_decode
     from vigil.streaming.messages import message_log_stream

@@ -56,29 +56,32 @@ def _round_members(t: Tables) -> DataFrame:
     return members.join(windows, ["receiver_node", "seq"])
 
 
-def _round_kept(t: Tables) -> DataFrame:
+def round_kept(t: Tables) -> DataFrame:
+    """The update that each window keeps per sender."""
     kept = materialize(keep_latest_in_window(_round_members(t), ["receiver_node", "window_no"]))
     return kept.select("receiver_node", "window_no", "opened_at", "sender_node", F.col("seq").alias("update_id"), "arrival_ts")
 
 
-def _round_models(t: Tables) -> DataFrame:
-    kept = _round_kept(t)
+def round_models(kept: DataFrame, weight_updates: DataFrame) -> DataFrame:
+    """The kept updates of each window averaged into a model."""
     keys = ["receiver_node", "window_no"]
-    model = fed.average(kept, t.weight_updates, keys)
+    model = fed.average(kept, weight_updates, keys)
     opened = kept.groupBy(*keys).agg(F.first("opened_at").alias("opened_at"))
     return model.join(opened, keys)
 
 
 def weight_round_aggregation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Anchored 5-second windows of model updates per aggregating node, each averaged into a model."""
-    m = _round_models(_tables(spark, data_dir))
+    t = _tables(spark, data_dir)
+    m = round_models(round_kept(t), t.weight_updates)
     return m.select("receiver_node", "window_no", "tensor", "chunk", "opened_at", "is_float", "shape",
                     "values", "int_values", "models")
 
 
 def model_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each aggregating node's stored rounds, with the current (highest) round marked."""
-    m = _round_models(_tables(spark, data_dir))
+    t = _tables(spark, data_dir)
+    m = round_models(round_kept(t), t.weight_updates)
     rounds = (m.groupBy("receiver_node", "window_no")
               .agg(F.first("opened_at").alias("opened_at"), F.first("models").alias("models"),
                    F.count_distinct("tensor").cast("int").alias("tensors")))
@@ -89,12 +92,12 @@ def model_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def round_windows(t: Tables) -> DataFrame:
     """One row per window of model updates: ``receiver_node``, ``window_no`` and ``opened_at``."""
-    return _round_kept(t).select("receiver_node", "window_no", "opened_at").distinct()
+    return round_kept(t).select("receiver_node", "window_no", "opened_at").distinct()
 
 
 def update_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each sender's model lies from the round average that it entered."""
     t, keys = _tables(spark, data_dir), ["receiver_node", "window_no"]
-    kept = _round_kept(t)
+    kept = round_kept(t)
     averages = materialize(fed.average(kept.select(*keys, "update_id", "arrival_ts"), t.weight_updates, keys))
     return fed.divergence(kept.select(*keys, "sender_node", "update_id"), averages, t.weight_updates, keys)

@@ -116,7 +116,7 @@ def param_vote(spark: SparkSession, data_dir: str) -> DataFrame:
     return msg.vote_params(_latest_updates(_tables(spark, data_dir)), ["receiver"])
 
 
-def _window_members(t: Tables) -> DataFrame:
+def window_members(t: Tables) -> DataFrame:
     """Parameter updates assigned to their receiver's anchored windows."""
     # The decoded updates feed the gate, the window scan and the member join: store them once.
     updates = materialize(msg.parameter_updates(t.messages))
@@ -130,7 +130,7 @@ def _window_members(t: Tables) -> DataFrame:
 
 
 def _window_kept(t: Tables) -> DataFrame:
-    return keep_latest_in_window(_window_members(t), ["receiver", "window_no"])
+    return keep_latest_in_window(window_members(t), ["receiver", "window_no"])
 
 
 def latest_update_per_node(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,7 +160,7 @@ def rounds_from_members(members: DataFrame) -> DataFrame:
 
 
 def _window_rounds(t: Tables) -> DataFrame:
-    return rounds_from_members(_window_members(t))
+    return rounds_from_members(window_members(t))
 
 
 def param_round_aggregation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ import inspect
 from vigil.plans import capture, evaluation, federated, frames, labelling, messages, publishing, tuning
 from vigil.session import build_session
 from vigil.sources.sinks import SINKS, Sink, write
-from vigil.streaming import alarms, ingest, rounds, scores, weights
+from vigil.streaming import alarms, ingest, rounds, scores
 from vigil.streaming import labelling as labelling_streams
 from vigil.streaming import messages as message_streams
 
@@ -23,7 +23,7 @@ def jobs() -> dict:
     """Every public job function of the plan and streaming modules, by name."""
     found = {}
     for module in (labelling, frames, capture, messages, federated, evaluation, tuning, publishing, ingest,
-                   message_streams, alarms, labelling_streams, rounds, scores, weights):
+                   message_streams, alarms, labelling_streams, rounds, scores):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue

@@ -1,112 +1,53 @@
 """Continuous alarm events per camera.
 
-Frames (evaluated against the static zone table) and person detections
-arrive as two streams.  A per-camera state processor buffers them until the
-watermark on frame time has passed a frame, so its detections are complete,
-then decides frames in frame_seq order: ON events for its persons and the
-debounced OFF events of its zone evaluations.  The alarm state (on/off and
-the clear count) and the last decided frame are kept per camera.
+Frames and detections arrive as two streams.  New rows touch their camera from their first frame on: only from there
+may its alarm run differently.  The alarm looks back a fixed number of zone evaluations, so these, and all
+that follow, are enough to go on from that frame.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from vigil.functions.timefmt import epoch_millis_half_even
-from vigil.operators.alarms import CLEAR_LIMIT
-from vigil.operators.detections import CAMERA, PERSON_CLASS, evaluate_zones
-from vigil.session import run_folder
+from vigil.operators import alarms
+from vigil.operators.detections import CAMERA, frame_zone_evaluations
+from vigil.session import ensure_utc, materialize, run_folder
 from vigil.sources.tables import read_stream, read_table
-from vigil.streaming import framebuffer as fb
-from vigil.streaming.framebuffer import EVENTS
-from vigil.streaming.runner import drain, start_heartbeats, merged_inputs, with_nulls
+from vigil.streaming.revisions import Input, Results, by_hash, run_revised
 
-# Frames (and their detections) are decided once the watermark is this far past them.
-COMPLETENESS_DELAY = "10 seconds"
+FRAME_COLUMNS = ["frame_seq", *CAMERA, "ts", "width", "height"]
+EVENT_COLUMNS = ["frame_seq", "status", "polygon_id", "roi_id", *CAMERA, "ts", "ts_ms"]
 
-OUT = T.StructType([
-    T.StructField("frame_seq", T.LongType()), T.StructField("status", T.BooleanType()),
-    T.StructField("polygon_id", T.IntegerType()), T.StructField("roi_id", T.IntegerType()),
-    T.StructField("site_id", T.StringType()), T.StructField("device_id", T.StringType()),
-    T.StructField("ts", T.TimestampType()), T.StructField("det_id", T.LongType()),
-    T.StructField("confidence", T.DoubleType())])
 
-STATE = T.StructType([
-    T.StructField("buffer", T.StringType()), T.StructField("last_frame", T.LongType()),
-    T.StructField("alarm_on", T.BooleanType()), T.StructField("clear_count", T.IntegerType())])
+def touched_cameras(frames: DataFrame, detections: DataFrame, every_frame: DataFrame, zones: DataFrame) -> DataFrame:
+    """Cameras of the new rows: ``since``, their first frame, and ``start``, where the evaluations it looks back to begin."""
+    touched = (frames.select(*CAMERA, "frame_seq").union(detections.select(*CAMERA, "frame_seq"))
+               .groupBy(*CAMERA).agg(F.min("frame_seq").alias("since")))
+    earlier = every_frame.join(touched, CAMERA).where("frame_seq < since").select(*FRAME_COLUMNS)
+    latest = Window.partitionBy(*CAMERA).orderBy(F.desc("frame_seq"), F.desc("roi_id"))
+    before = (frame_zone_evaluations(earlier, zones).withColumn("_n", F.row_number().over(latest))
+              .where(F.col("_n") <= alarms.OFF_DELAY).groupBy(*CAMERA).agg(F.min("frame_seq").alias("start")))
+    return touched.join(before, CAMERA, "left").select(*CAMERA, "since", F.coalesce("start", "since").alias("start"))
 
 
-def _decide(key, batches, state):
-    site, device = key
-    if site is None:
-        return
-    buffer, last, (alarm_on, count) = fb.load(state, (False, CLEAR_LIMIT))
-    fb.add(buffer, last, batches)
-    out = []
-    for fr, evals, persons in fb.release(buffer, last, state.getCurrentWatermarkMs() * 1000, "frame"):
-        seq = fr["frame_seq"]
-        first_roi = min((p["roi_id"] for p in persons), default=None)
-        for ev in evals:
-            if first_roi is not None and first_roi <= ev["roi_id"]:
-                alarm_on, count = True, 0
-            elif alarm_on and count < CLEAR_LIMIT:
-                count += 1
-            else:
-                alarm_on = False
-                if count == CLEAR_LIMIT:
-                    count = CLEAR_LIMIT + 1
-                    out.append({"frame_seq": seq, "status": False, "polygon_id": None, "roi_id": ev["roi_id"],
-                                "ts": fr["ts"], "det_id": None, "confidence": None})
-        for n, p in enumerate(persons):
-            out.append({"frame_seq": seq, "status": True, "polygon_id": n, "roi_id": p["roi_id"],
-                        "ts": fr["ts"], "det_id": p["det_id"], "confidence": p["confidence"]})
-        last = seq
-    fb.save(state, buffer, last, (alarm_on, count))
-    if out:
-        res = pd.DataFrame(out)
-        res["site_id"], res["device_id"] = site, device
-        res["ts"] = pd.to_datetime(res["ts"], unit="us")
-        res["polygon_id"] = res["polygon_id"].astype("Int32")
-        res["roi_id"] = res["roi_id"].astype("Int32")
-        res["det_id"] = res["det_id"].astype("Int64")
-        res["confidence"] = res["confidence"].astype("float64")
-        yield res[[f.name for f in OUT.fields]]
+def alarm_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Read frames and detections as streams; return all alarm events.
 
-
-def alarm_events_stream(frames: DataFrame, detections: DataFrame, zones: DataFrame,
-                        heartbeats: DataFrame) -> DataFrame:
-    """ON and OFF alarm events from a frame stream and a detection stream."""
-    f = frames.filter(F.col("ts").isNotNull()).select("frame_seq", *CAMERA, "ts", "width", "height")
-    frame_rows = with_nulls(f.withColumn("kind", F.lit("frame")), EVENTS)
-    evals = with_nulls(evaluate_zones(f, zones).withColumn("kind", F.lit("eval")), EVENTS)
-    # Persons are attached to their frame by frame_seq; one missing its own time still counts.
-    persons = detections.filter((F.col("class_id") == PERSON_CLASS) & F.col("keypoints").isNotNull())
-    person_rows = with_nulls(persons.withColumn("kind", F.lit("person")), EVENTS)
-    events = merged_inputs([frame_rows.unionByName(evals), person_rows], heartbeats, "ts", COMPLETENESS_DELAY)
-    return (events
-            .groupBy(*CAMERA)
-            .applyInPandasWithState(_decide, OUT, STATE, "append", GroupStateTimeout.EventTimeTimeout))
-
-
-def alarm_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay frames and detections as streams through the alarm processor; return all events."""
-    folder = run_folder(spark, "alarm_stream")
-    hb = f"{folder}/heartbeat"
-    start_heartbeats(spark, hb, EVENTS)
+    Given the ``folder`` of an earlier run, it goes on from that run's checkpoint.
+    """
+    ensure_utc(spark)
+    results = Results(folder or run_folder(spark, "alarm_stream"), tuple(CAMERA), "frame_seq")
     zones = read_table(spark, data_dir, "zones")
 
-    def build():
-        events = alarm_events_stream(read_stream(spark, data_dir, "frames"), read_stream(spark, data_dir, "detections"),
-                                     zones, spark.readStream.schema(EVENTS).parquet(hb))
-        return (events.writeStream.format("parquet").option("path", f"{folder}/events")
-                .option("checkpointLocation", f"{folder}/checkpoint").outputMode("append")
-                .trigger(availableNow=True).start())
-
-    drain(build, spark, hb, EVENTS, "ts")
-    out = spark.read.schema(OUT).parquet(f"{folder}/events")
-    return out.select("frame_seq", "status", "polygon_id", "roi_id", *CAMERA, "ts",
-                      epoch_millis_half_even(F.col("ts")).alias("ts_ms"))
+    def compute(new, stored):
+        touched = materialize(touched_cameras(new.frames, new.detections, stored.frames, zones))
+        frames, detections = (t.join(touched, CAMERA).where("frame_seq >= start").drop("start", "since")
+                              for t in (stored.frames, stored.detections))
+        events = alarms.telemetry(alarms.on_events(frames, detections),
+                                  alarms.off_events(alarms.indexed_evaluations(frames, zones, detections)))
+        return touched, events.join(touched, CAMERA).where("frame_seq >= since").select(*EVENT_COLUMNS)
+
+    run_revised({"frames": Input(read_stream(spark, data_dir, "frames").select(*FRAME_COLUMNS), ("frame_seq",), by_hash(*CAMERA)),
+                 "detections": Input(read_stream(spark, data_dir, "detections"), ("det_id",), by_hash(*CAMERA))}, results, compute)
+    return results.current(spark).select(*EVENT_COLUMNS)

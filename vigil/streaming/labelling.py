@@ -1,222 +1,82 @@
-"""Continuous labelling and site fusion.
-
-Person detections are labelled as they arrive.  Sentinels need the frame's
-detections to be complete, so a per-camera processor holds zone evaluations
-until the watermark has passed their frame and then emits the sentinels of
-the evaluations before the frame's first person.  Each micro-batch writes
-raw and labelled rows, keyed by (frame_seq, zone, det_id): rows already
-stored are skipped, so a replayed batch writes nothing twice.  The rules
-themselves run as Spark column expressions on the micro-batch.
-
-Fusion runs on the stored labelled rows: an anchor-camera row is fused once
-every roster camera of its site has labelled rows past the row's time plus
-the tolerance, using the same nearest-timestamp join as the batch job.
+"""Continuous labelling and site fusion over streams of frames and detections.
+
+Labelling touches single frames: a person that arrives late also takes back the sentinels of its frame.  Fusion
+touches the hours of a site that new rows lie in or are near to.  Both use the operators of the batch jobs.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from vigil.functions.timefmt import utc_day
 from vigil.operators.asof import DEFAULT_TOLERANCE_US
-from vigil.functions.geometry import SKELETON_POINTS
-from vigil.operators.detections import (CAMERA, PERSON_CLASS, PERSON_COLUMNS, SENTINEL_BOX,
-                                        SENTINEL_CONFIDENCE, SENTINEL_LABEL, SENTINEL_POINT, SENTINEL_ROI,
-                                        evaluate_zones)
-from vigil.operators.fusion import ANCHOR_DEVICE, ROW_KEY, fuse_sites, site_rosters
-from vigil.operators.labelling import LABELLED_COLUMNS, RAW_COLUMNS, apply_labels
-from vigil.operators.rules import RuleSet, load_rules
-from vigil.session import run_folder
+from vigil.operators.fusion import ROW_KEY, fuse_sites, site_rosters
+from vigil.operators.labelling import LABELLED_COLUMNS, RAW_COLUMNS, label_detections, labelling_input
+from vigil.operators.rules import load_rules
+from vigil.session import ensure_utc, materialize, run_folder
 from vigil.sources.tables import read_stream, read_table
-from vigil.streaming import framebuffer as fb
-from vigil.streaming.framebuffer import EVENTS
-from vigil.streaming.ingest import _exists, _stored_keys
-from vigil.streaming.runner import drain, start_heartbeats, merged_inputs, with_nulls
-
-COMPLETENESS_DELAY = "10 seconds"
-PARTITIONS = ["site_id", "device_id", "date"]
-
-_SENTINEL_KEYS = T.StructType([
-    T.StructField("frame_seq", T.LongType()), T.StructField("roi_id", T.IntegerType()),
-    T.StructField("site_id", T.StringType()), T.StructField("device_id", T.StringType()),
-    T.StructField("ts", T.TimestampType()), T.StructField("complete_to", T.TimestampType())])
-_STATE = T.StructType([T.StructField("buffer", T.StringType()), T.StructField("last_frame", T.LongType())])
-
-
-def _sentinels(key, batches, state):
-    """Sentinel keys of complete frames, plus one progress row: the camera is decided up to ``complete_to``."""
-    site, device = key
-    if site is None:
-        return
-    buffer, last, _ = fb.load(state, ())
-    fb.add(buffer, last, batches)
-    watermark_us = state.getCurrentWatermarkMs() * 1000
-    out = []
-    for fr, evals, persons in fb.release(buffer, last, watermark_us, "frame"):
-        first_roi = min((p["roi_id"] for p in persons), default=None)
-        for ev in evals:
-            if first_roi is None or first_roi > ev["roi_id"]:
-                out.append((fr["frame_seq"], ev["roi_id"], fr["ts"], None))
-        last = fr["frame_seq"]
-    fb.save(state, buffer, last, ())
-    held = [r["ts"] for r in buffer if r["kind"] == "frame" and (last is None or r["frame_seq"] > last)]
-    out.append((None, None, None, min([watermark_us, *held])))
-    res = pd.DataFrame(out, columns=["frame_seq", "roi_id", "ts", "complete_to"])
-    res["site_id"], res["device_id"] = site, device
-    res["frame_seq"] = res["frame_seq"].astype("Int64")
-    res["roi_id"] = res["roi_id"].astype("Int32")
-    res["ts"] = pd.to_datetime(res["ts"], unit="us")
-    res["complete_to"] = pd.to_datetime(res["complete_to"], unit="us")
-    yield res[[f.name for f in _SENTINEL_KEYS.fields]]
-
-
-def raw_rows_stream(frames: DataFrame, detections: DataFrame, zones: DataFrame,
-                    heartbeats: DataFrame) -> DataFrame:
-    """The labeller's raw rows (persons now, sentinels once their frame is complete) as a stream."""
-    f = frames.filter(F.col("ts").isNotNull()).select("frame_seq", *CAMERA, "ts", "width", "height")
-    # Persons are attached to their frame by frame_seq; one missing its own time still counts.
-    persons = detections.filter((F.col("class_id") == PERSON_CLASS) & F.col("keypoints").isNotNull())
-    frame_rows = (with_nulls(f.withColumn("kind", F.lit("frame")), EVENTS)
-                  .unionByName(with_nulls(evaluate_zones(f, zones).withColumn("kind", F.lit("eval")), EVENTS)))
-    person_rows = with_nulls(persons.withColumn("kind", F.lit("person")), EVENTS)
-    events = merged_inputs([frame_rows, person_rows], heartbeats, "ts", COMPLETENESS_DELAY)
-    sentinel_keys = (events.groupBy(*CAMERA)
-                     .applyInPandasWithState(_sentinels, _SENTINEL_KEYS, _STATE, "append",
-                                             GroupStateTimeout.EventTimeTimeout))
-    # One projection of the processor's output: sentinel rows, and progress rows carrying only
-    # the camera and its completeness mark (a query may hold just one state processor).
-    is_sentinel = F.col("frame_seq").isNotNull()
-    points = F.array_repeat(F.array(*[F.lit(v) for v in SENTINEL_POINT]), SKELETON_POINTS)
-    keyed = sentinel_keys.select(
-        *CAMERA, "frame_seq", F.col("roi_id").alias("zone"), F.lit(None).cast("long").alias("det_id"), "ts",
-        F.when(is_sentinel, F.lit(SENTINEL_ROI)).alias("roi_id"),
-        F.when(is_sentinel, F.lit(SENTINEL_LABEL)).alias("label_type"),
-        F.when(is_sentinel, F.lit(SENTINEL_CONFIDENCE)).alias("confidence"),
-        F.when(is_sentinel, points).alias("keypoints"),
-        *[F.when(is_sentinel, F.lit(SENTINEL_BOX)).alias(c) for c in ("box_x1", "box_y1", "box_x2", "box_y2")],
-        "complete_to")
-    people = (persons.filter(F.col("ts").isNotNull()).select(*PERSON_COLUMNS).withColumn("zone", F.col("roi_id"))
-              .withColumn("complete_to", F.lit(None).cast("timestamp")))
-    cols = [*RAW_COLUMNS, "complete_to"]
-    return people.select(*cols).unionByName(keyed.select(*cols))
-
-
-def _new_rows(rows: DataFrame, path: str) -> DataFrame:
-    """Rows whose key is not yet stored at ``path`` (the check reads only the partitions involved)."""
-    stored = _stored_keys(rows.sparkSession, path, [*PARTITIONS, *ROW_KEY])
-    if stored is None:
-        return rows
-    cond = [rows[c] == stored[c] for c in PARTITIONS] + [rows[k].eqNullSafe(stored[k]) for k in ROW_KEY]
-    return rows.join(stored, cond, "left_anti")
-
-
-def store_progress(batch: DataFrame, folder: str) -> None:
-    """Append the cameras' completeness marks carried by a micro-batch."""
-    marks = batch.filter(F.col("frame_seq").isNull() & F.col("complete_to").isNotNull())
-    marks.select(*CAMERA, "complete_to").write.mode("append").parquet(f"{folder}/progress")
-
-
-def store_batch(batch: DataFrame, rules: RuleSet, folder: str) -> None:
-    """Write a micro-batch's new raw and labelled rows.
-
-    Each table is checked against its own stored keys just before its own
-    write, so each write is idempotent by itself and a batch replayed after a
-    failure between the two writes completes the second without doubling the first.
-    """
-    rows = (batch.filter(F.col("frame_seq").isNotNull()).drop("complete_to")
-            .dropDuplicates(ROW_KEY).withColumn("date", utc_day(F.col("ts"))))
-    _new_rows(rows, f"{folder}/raw").write.mode("append").partitionBy(*PARTITIONS).parquet(f"{folder}/raw")
-    labelled = apply_labels(rows, rules).withColumn("date", utc_day(F.col("ts")))
-    (_new_rows(labelled, f"{folder}/labelled").write.mode("append").partitionBy(*PARTITIONS)
-     .parquet(f"{folder}/labelled"))
+from vigil.streaming.alarms import FRAME_COLUMNS
+from vigil.streaming.revisions import Input, Results, by_hash, run_revised
+
+# Frames whose rows share a folder, by their place in the order of arrival.
+FRAMES_TOGETHER = 1 << 20
+HOUR_US = 3_600_000_000
 
 
-def labelled_table(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/labelled").select(*LABELLED_COLUMNS)
+def _inputs(spark: SparkSession, data_dir: str, part) -> dict[str, Input]:
+    return {"frames": Input(read_stream(spark, data_dir, "frames").select(*FRAME_COLUMNS), ("frame_seq",), part),
+            "detections": Input(read_stream(spark, data_dir, "detections"), ("det_id",), part)}
 
 
-def _run(spark: SparkSession, data_dir: str, folder: str, on_batch) -> None:
-    hb = f"{folder}/heartbeat"
-    start_heartbeats(spark, hb, EVENTS)
-    zones = read_table(spark, data_dir, "zones")
+def labelling_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Read frames and detections as streams through the labeller; return the label table.
 
-    def build():
-        raw = raw_rows_stream(read_stream(spark, data_dir, "frames"), read_stream(spark, data_dir, "detections"),
-                              zones, spark.readStream.schema(EVENTS).parquet(hb))
-        return (raw.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{folder}/checkpoint")
-                .trigger(availableNow=True).start())
+    The stored results hold the raw columns beside the flags.  Given the ``folder`` of an earlier run, it goes on
+    from that run's checkpoint.
+    """
+    ensure_utc(spark)
+    results = Results(folder or run_folder(spark, "labelling_stream"), ("frame_seq",))
+    zones, rules = read_table(spark, data_dir, "zones"), load_rules(read_table(spark, data_dir, "safety_rules"))
+
+    def compute(new, stored):
+        touched = materialize(new.frames.select("frame_seq").union(new.detections.select("frame_seq")).distinct())
+        frames, detections = (t.join(touched, "frame_seq", "left_semi") for t in (stored.frames, stored.detections))
+        return touched, labelling_input(frames, zones, detections).select(*RAW_COLUMNS, rules.flags().alias("flags"))
 
-    drain(build, spark, hb, EVENTS, "ts")
+    run_revised(_inputs(spark, data_dir, F.floor(F.col("frame_seq") / FRAMES_TOGETHER).cast("int")), results, compute)
+    return results.current(spark).select(*LABELLED_COLUMNS)
 
 
-def labelling_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay frames and detections as streams through the labeller; return the label table."""
-    folder = run_folder(spark, "labelling_stream")
-    rules = load_rules(read_table(spark, data_dir, "safety_rules"))
-    _run(spark, data_dir, folder, lambda df, _id: store_batch(df, rules, folder))
-    return labelled_table(spark, folder)
+def _hours(rows: DataFrame) -> DataFrame:
+    """``rows`` once for each hour that they lie in or are within the tolerance of."""
+    near = F.array_distinct(F.array(*[F.floor((F.unix_micros("ts") + d) / HOUR_US).cast("long")
+                                      for d in (-DEFAULT_TOLERANCE_US, 0, DEFAULT_TOLERANCE_US)]))
+    return rows.where(F.col("ts").isNotNull()).withColumn("hour", F.explode(near))
 
 
-def fuse_complete(spark: SparkSession, folder: str, rules: RuleSet, rosters: DataFrame,
-                  final: bool = False) -> None:
-    """Fuse the anchor rows whose every roster camera has passed their time plus the tolerance.
+def fusion_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Read frames and detections as streams; return each site's status at every moment of its anchor camera.
 
-    Anchor rows already fused are skipped; the fused table is appended.
+    A moment appears once all cameras of its site have a row near it.  Given the ``folder`` of an earlier run, it
+    goes on from that run's checkpoint.
     """
-    if not _exists(spark, f"{folder}/labelled"):
-        return
-    labelled = labelled_table(spark, folder)
-    if _exists(spark, f"{folder}/progress"):
-        marks = spark.read.parquet(f"{folder}/progress")
-    else:
-        marks = spark.createDataFrame([], "site_id string, device_id string, complete_to timestamp")
-    reach = (marks.groupBy("site_id", "device_id").agg(F.max("complete_to").alias("seen_to"))
-             .join(rosters.select("site_id", F.explode("roster").alias("device_id")), CAMERA, "right")
-             .groupBy("site_id").agg(F.min("seen_to").alias("complete_to"),
-                                     F.count(F.when(F.col("seen_to").isNull(), 1)).alias("missing")))
-    if _exists(spark, f"{folder}/fused"):
-        # Anchors up to a site's last fused time are settled; later anchors need peer rows
-        # from one tolerance earlier on.  Only that tail of the label table is read again.
-        done = (spark.read.parquet(f"{folder}/fused").groupBy("site_id")
-                .agg(F.unix_micros(F.max("ts")).alias("_done")))
-        t_us = F.unix_micros("ts")
-        keep = (F.col("_done").isNull()
-                | ((F.col("device_id") == ANCHOR_DEVICE) & (t_us > F.col("_done")))
-                | ((F.col("device_id") != ANCHOR_DEVICE) & (t_us > F.col("_done") - DEFAULT_TOLERANCE_US)))
-        labelled = labelled.join(F.broadcast(done), "site_id", "left").filter(keep).drop("_done")
-    fused = fuse_sites(labelled, rosters, rules)
-    if not final:
-        ready = reach.filter(F.col("missing") == 0).select("site_id", "complete_to")
-        fused = (fused.join(ready, "site_id")
-                 .filter(F.unix_micros("ts") + DEFAULT_TOLERANCE_US < F.unix_micros("complete_to"))
-                 .drop("complete_to"))
-    fused = fused.withColumn("date", utc_day(F.col("ts")))
-    stored = _stored_keys(spark, f"{folder}/fused", ["site_id", "date", *ROW_KEY])
-    if stored is not None:
-        fused = fused.join(stored, [fused["site_id"] == stored["site_id"], fused["date"] == stored["date"]]
-                           + [fused[k].eqNullSafe(stored[k]) for k in ROW_KEY], "left_anti")
-    fused.write.mode("append").partitionBy("site_id", "date").parquet(f"{folder}/fused")
-
-
-def fusion_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the inputs as streams, label continuously and fuse each site once its cameras are complete."""
-    folder = run_folder(spark, "fusion_stream")
-    t_rules = read_table(spark, data_dir, "safety_rules")
-    rules = load_rules(t_rules)
+    ensure_utc(spark)
+    results = Results(folder or run_folder(spark, "fusion_stream"), ("site_id", "hour"))
+    zones, rules = read_table(spark, data_dir, "zones"), load_rules(read_table(spark, data_dir, "safety_rules"))
     rosters = site_rosters(read_table(spark, data_dir, "topology"))
-
-    def on_batch(df, _id):
-        store_batch(df, rules, folder)
-        store_progress(df, folder)
-        fuse_complete(spark, folder, rules, rosters)
-
-    _run(spark, data_dir, folder, on_batch)
-    fuse_complete(spark, folder, rules, rosters, final=True)
-    if not _exists(spark, f"{folder}/fused"):
-        return fuse_sites(labelled_table(spark, folder), rosters, rules).limit(0)
-    return spark.read.parquet(f"{folder}/fused").select(
-        "site_id", *ROW_KEY, "ts", "flags", "global_status")
+    columns = ["site_id", "frame_seq", "ts"]
+
+    def compute(new, stored):
+        late = new.detections.select("frame_seq").distinct()
+        moments = (new.frames.select(*columns).union(new.detections.select(*columns))
+                   .union(stored.frames.join(late, "frame_seq", "left_semi").select(*columns)))
+        touched = materialize(_hours(moments).select("site_id", "hour").distinct())
+        every = stored.frames.select(*columns).union(stored.detections.select(*columns))
+        wanted = _hours(every).join(touched, ["site_id", "hour"], "left_semi").select("frame_seq").distinct()
+        frames, detections = (t.join(wanted, "frame_seq", "left_semi") for t in (stored.frames, stored.detections))
+        fused = fuse_sites(label_detections(frames, zones, detections, rules), rosters, rules)
+        hour = F.floor(F.unix_micros("ts") / HOUR_US).cast("long")
+        return touched, fused.withColumn("hour", hour).join(touched, ["site_id", "hour"], "left_semi")
+
+    run_revised(_inputs(spark, data_dir, by_hash("site_id")), results, compute)
+    return results.current(spark).select("site_id", *ROW_KEY, "ts", "flags", "global_status")

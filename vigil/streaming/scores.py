@@ -1,118 +1,31 @@
 """Continuous best-so-far gate over arriving candidate predictions.
 
-Predictions carry no time of their own, so the time a micro-batch reads
-them is their arrival time.  A per-node processor tracks each model's latest
-arrival and decides models in (round, model_id) order once the watermark has
-passed it: no prediction of the model has arrived for the watermark delay,
-so its predictions are complete, and earlier rounds come first.
-Decided models are scored with the batch mAP@0.5 operator (their predictions
-read back from the delivered files by model id), their scores are stored,
-and the gate runs over the node's stored scores: a candidate is accepted when
-it ties or beats the baseline and every earlier candidate.
+New predictions touch their model, whose score is computed again from all its predictions.  The gate compares one
+score per model, so it runs over the stored scores.
 """
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from vigil.operators import evaluation as ev
-from vigil.session import run_folder
+from vigil.session import ensure_utc, materialize, run_folder
 from vigil.sources.tables import read_stream, read_table
-from vigil.streaming.ingest import _exists, _stored_keys
-from vigil.streaming.runner import drain, start_heartbeats, with_nulls
-
-ARRIVAL_DELAY = "10 seconds"
-
-EVENTS = T.StructType([
-    T.StructField("node_id", T.LongType()), T.StructField("model_id", T.LongType()),
-    T.StructField("round", T.IntegerType()), T.StructField("arrival_ts", T.TimestampType())])
-DECIDED = T.StructType([
-    T.StructField("node_id", T.LongType()), T.StructField("model_id", T.LongType()),
-    T.StructField("round", T.IntegerType())])
-STATE = T.StructType([T.StructField("state", T.StringType())])
-
-
-def _decide(key, batches, state):
-    (node,) = key
-    if node is None:
-        return
-    s = json.loads(state.get[0]) if state.exists else {"models": {}, "decided": []}
-    for pdf in batches:
-        for rec in pdf.to_dict("records"):
-            if rec["model_id"] is None or pd.isna(rec["model_id"]):
-                continue
-            mid = str(int(rec["model_id"]))
-            if mid in s["decided"]:
-                continue
-            arrival = int(pd.Timestamp(rec["arrival_ts"]).value // 1000)
-            m = s["models"].setdefault(mid, {"round": int(rec["round"]), "last": arrival})
-            m["last"] = max(m["last"], arrival)
-    watermark_us = state.getCurrentWatermarkMs() * 1000
-    out = []
-    for mid, m in sorted(s["models"].items(), key=lambda kv: (kv[1]["round"], int(kv[0]))):
-        if m["last"] >= watermark_us:
-            break
-        out.append((int(node), int(mid), m["round"]))
-    for _, mid, _ in out:
-        s["decided"].append(str(mid))
-        s["models"].pop(str(mid))
-    state.update((json.dumps(s),))
-    if s["models"]:
-        due = min(m["last"] for m in s["models"].values())
-        state.setTimeoutTimestamp(max(due // 1000 + 1, state.getCurrentWatermarkMs() + 1))
-    if out:
-        res = pd.DataFrame(out, columns=["node_id", "model_id", "round"])
-        res["round"] = res["round"].astype("int32")
-        yield res
-
-
-def decided_models_stream(predictions: DataFrame, heartbeats: DataFrame) -> DataFrame:
-    events = predictions.select("node_id", "model_id", "round", F.current_timestamp().alias("arrival_ts"))
-    return (with_nulls(events, EVENTS).unionByName(heartbeats)
-            .withWatermark("arrival_ts", ARRIVAL_DELAY).groupBy("node_id")
-            .applyInPandasWithState(_decide, DECIDED, STATE, "append", GroupStateTimeout.EventTimeTimeout))
-
+from vigil.streaming.revisions import Input, Results, by_hash, run_revised
 
-def store_decisions(decided: DataFrame, predictions: DataFrame, annotations: DataFrame, folder: str) -> None:
-    """Score a micro-batch's decided models, store the scores, and append their gate decisions."""
-    spark = decided.sparkSession
-    preds = predictions.join(F.broadcast(decided.select("model_id")), "model_id", "left_semi")
-    scores = ev.map50(preds, annotations)
-    stored = _stored_keys(spark, f"{folder}/scores", ["model_id"])
-    if stored is not None:
-        scores = scores.join(stored, "model_id", "left_anti")
-    scores.write.mode("append").parquet(f"{folder}/scores")
-    every = spark.read.parquet(f"{folder}/scores")
-    nodes = decided.select("node_id").distinct()
-    gated = ev.best_so_far(every.join(F.broadcast(nodes), "node_id", "left_semi"))
-    gated = gated.join(F.broadcast(decided.select("model_id")), "model_id", "left_semi")
-    done = _stored_keys(spark, f"{folder}/decisions", ["model_id"])
-    if done is not None:
-        gated = gated.join(done, "model_id", "left_anti")
-    gated.select("model_id", "node_id", "round", "accepted").write.mode("append").parquet(f"{folder}/decisions")
 
+def best_score_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Read predictions as a stream; return whether each candidate is accepted.
 
-def best_score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay predictions as a stream through the per-node gate; return every candidate's decision."""
-    folder = run_folder(spark, "best_score_stream")
-    hb = f"{folder}/heartbeat"
-    start_heartbeats(spark, hb, EVENTS)
+    Given the ``folder`` of an earlier run, it goes on from that run's checkpoint.
+    """
+    ensure_utc(spark)
+    results = Results(folder or run_folder(spark, "best_score_stream"), ("model_id",))
     annotations = read_table(spark, data_dir, "annotations")
-    delivered = read_table(spark, data_dir, "predictions")
 
-    def build():
-        decided = decided_models_stream(read_stream(spark, data_dir, "predictions"),
-                                        spark.readStream.schema(EVENTS).parquet(hb))
-        return (decided.writeStream.foreachBatch(lambda df, _id: store_decisions(df, delivered, annotations, folder))
-                .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start())
+    def compute(new, stored):
+        touched = materialize(new.predictions.select("model_id").distinct())
+        return touched, ev.map50(stored.predictions.join(touched, "model_id", "left_semi"), annotations)
 
-    drain(build, spark, hb, EVENTS, "arrival_ts")
-    if not _exists(spark, f"{folder}/decisions"):
-        return spark.createDataFrame([], "model_id bigint, node_id bigint, round int, accepted boolean")
-    return spark.read.parquet(f"{folder}/decisions").select("model_id", "node_id", "round", "accepted")
+    run_revised({"predictions": Input(read_stream(spark, data_dir, "predictions"), ("pred_id",), by_hash("model_id"))}, results, compute)
+    return ev.best_so_far(results.current(spark)).select("model_id", "node_id", "round", "accepted")
