@@ -12,6 +12,7 @@ Repeated rows score alike.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -48,8 +49,8 @@ class CompressionModel:
         blocks = [x[i:i + BLOCK_BYTES] for x in texts for i in range(0, len(x), BLOCK_BYTES)]
         if sum(map(len, blocks)) > 10 * DICTIONARY_BYTES:
             return zstandard.train_dictionary(DICTIONARY_BYTES, blocks, k=64, d=8).as_bytes()
-        share = max(DICTIONARY_BYTES // max(len(texts), 1), 200)
-        return b"\n".join(x[:share] for x in texts)[:DICTIONARY_BYTES] or b"no text at all"
+        # In the order of their checksums, so that all parts of the texts have the same chance to fit.
+        return b"\n".join(sorted(blocks, key=lambda x: (zlib.crc32(x), x)))[:DICTIONARY_BYTES] or b"no text at all"
 
     def compressors(self) -> list[zstandard.ZstdCompressor]:
         """One compressor for each dictionary; they can't be sent to other processes."""
