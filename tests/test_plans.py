@@ -30,3 +30,9 @@ def test_scans_read_only_needed_columns(spark, sf001_dir):
     df = frames.frame_rate(spark, sf001_dir)
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "pixels" not in text
+
+
+def test_replay_rate_does_not_join_whole_payloads(spark, sf001_dir):
+    plan = _plan(messages.update_replay_rate(spark, sf001_dir)).splitlines()
+    joins = [line for line in plan if "Join" in line or "hashpartitioning" in line]
+    assert joins and not any("payload" in line for line in joins)
