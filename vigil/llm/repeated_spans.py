@@ -2,10 +2,15 @@
 
 Suffixes are sampled by a difference cover: for any two positions there is one distance below PERIOD
 that takes both to a sampled position.  So if two strings of SPAN bytes are equal, two sampled suffixes
-inside them share their first PREFIX bytes.  The sampled suffixes get names by those bytes and are
-brought together by name.  Where a name occurs once, nothing around it can repeat and it is dropped.
-The remaining suffixes close to the others get names by their first SPAN bytes and are merged in the
-same way: equal names are repeats.  Names are 64-bit fingerprints of the bytes.
+inside them share their first PREFIX bytes.  Two steps give names to strings and ask which occur twice:
+
+1. The sampled suffixes, by PREFIX bytes.  Where none occurs twice, nothing around can repeat.
+2. The strings of SPAN bytes around the others.
+
+Names take more room than texts, so they travel packed.  Texts are dealt to groups by hash, and a group sends
+each of its names once, without its place, to the name's bucket.  The bucket answers with one bit for each name,
+and the group finds the places again in its texts.  Names are 64-bit fingerprints.  In the first step half of
+that is sent: a chance match there only costs a second look.
 
 Texts are bytes in UTF-8 and matches never cross texts.  Null texts are empty.  Repeated rows repeat each
 other and lose all strings of SPAN bytes; shorter texts stay whole.
@@ -13,104 +18,159 @@ other and lose all strings of SPAN bytes; shorter texts stay whole.
 
 from __future__ import annotations
 
+from collections.abc import Generator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.llm.near_duplicates import mix
-from vigil.llm.tables import by_slice, empty_text, read_table, stored
+from vigil.llm.tables import empty_text, read_table
 
 SPAN = 200
 # Positions whose remainder by PERIOD is in COVER are sampled; the differences of COVER hit every remainder.
 PERIOD = 133
 COVER = (0, 1, 3, 12, 20, 34, 38, 81, 88, 94, 104, 109)
 PREFIX = SPAN - PERIOD + 1
-
-
-def fingerprints(data: np.ndarray, length: int) -> np.ndarray:
-    """A number for each position that stands for the ``length`` bytes from there on."""
-    if len(data) < length:
-        return np.zeros(0, dtype=np.uint64)
-    name, reach = mix(data.astype(np.uint64) + np.uint64(length)), 1
-    while 2 * reach <= length:
-        name = mix(name[:-reach] * np.uint64(0x9E3779B97F4A7C15) + name[reach:])
-        reach *= 2
-    last = length - reach
-    return mix(name[:len(name) - last] * np.uint64(0xD6E8FEB86659FD93) + name[last:]) if last else name
-
-
-def joined(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """All texts as one array, the text and place of each position, and where ``length`` bytes are left."""
-    sizes = np.fromiter(map(len, texts), dtype=np.int64, count=len(texts))
-    data = np.frombuffer(b"".join(texts), dtype=np.uint8)
-    owner = np.repeat(np.arange(len(texts)), sizes)
-    place = np.arange(len(data)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    return data, owner, place, place + length <= sizes[owner]
-
-
-def named(keys: pa.Array, owner: np.ndarray, place: np.ndarray, names: np.ndarray) -> pa.RecordBatch:
-    """Rows (text, place, name)."""
-    return pa.RecordBatch.from_arrays([keys.take(pa.array(owner)), pa.array(place.astype(np.int32)), pa.array(names.view(np.int64))],
-                                      ["key", "place", "name"])
-
-
-def sampled_suffixes(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Names of the sampled suffixes by their first PREFIX bytes."""
-    data, owner, place, whole = joined([x.encode() for x in batch.column("text").to_pylist()], PREFIX)
-    chosen = np.flatnonzero(np.isin(np.arange(PERIOD), COVER)[place % PERIOD] & whole)
-    return named(batch.column("key"), owner[chosen], place[chosen], fingerprints(data, PREFIX)[chosen])
-
-
-def nearby_suffixes(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Names, by their first SPAN bytes, of all suffixes less than PERIOD before one in ``places``."""
-    data, owner, place, whole = joined([x.encode() for x in batch.column("text").to_pylist()], SPAN)
-    first = np.searchsorted(owner, np.arange(batch.num_rows))
-    near = np.zeros(len(data) + 1, dtype=np.int64)
-    for start, places in zip(first, batch.column("places").to_pylist()):
-        at = np.array(places, dtype=np.int64)
-        np.add.at(near, start + np.maximum(at - PERIOD + 1, 0), 1)
-        np.add.at(near, start + at + 1, -1)
-    chosen = np.flatnonzero((np.cumsum(near[:-1]) > 0) & whole)
-    return named(batch.column("key"), owner[chosen], place[chosen], fingerprints(data, SPAN)[chosen])
-
-
-def shared_places(suffixes: DataFrame) -> DataFrame:
-    """Per text: the places of its suffixes whose name occurs more than once."""
-    twice = suffixes.groupBy("name").agg(F.count("*").alias("_n")).where("_n > 1").select("name")
-    return suffixes.join(twice, "name").groupBy("key").agg(F.collect_set("place").alias("places"))
+# Bytes of text in a group, and bytes of text whose names share a bucket.
+GROUP_BYTES = 4 << 20
+BUCKET_BYTES = 16 << 20
+# Small inputs are still dealt to so many groups and buckets, to keep all tasks busy.
+FEWEST = 256
+# How the names of each step are sent.
+SENT_AS = ("<u4", "<u8")
+# Positions named together: their numbers stay in the processor's cache.
+NAMED_TOGETHER = 1 << 14
+
+
+def fingerprints(data: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+    """A number for each position in ``at`` that stands for the ``length`` bytes from there on (8 or more)."""
+    words = np.ndarray(max(len(data) - 7, 0), dtype="<u8", buffer=data, strides=(1,))
+    names = np.full(len(at), length, dtype=np.uint64)
+    for first in range(0, len(at), NAMED_TOGETHER):
+        places, name = at[first:first + NAMED_TOGETHER], names[first:first + NAMED_TOGETHER]
+        for start in [*range(0, length - 8, 8), length - 8]:
+            name[:] = mix(name * np.uint64(0x9E3779B97F4A7C15) + words[places + start])
+    return names
+
+
+def covered(first: np.ndarray, last: np.ndarray, size: int) -> np.ndarray:
+    """Which of ``size`` positions lie in a range from ``first`` to ``last``, both included; empty ranges count for nothing."""
+    some = first <= last
+    return np.cumsum(np.bincount(first[some], minlength=size + 1) - np.bincount(last[some] + 1, minlength=size + 1))[:size] > 0
+
+
+def repeats(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> Generator[np.ndarray, np.ndarray, np.ndarray]:
+    """Positions in ``data`` of all strings of SPAN bytes that occur twice; texts lie from ``start`` to ``end``.
+
+    Yields the names of each step and is sent which of them occur twice.
+    """
+    cover = (np.arange(0, int((end - start).max()) + 1, PERIOD)[:, None] + np.array(COVER)).ravel()
+    counts = np.searchsorted(cover, end - start - PREFIX, side="right")
+    at = np.concatenate([s + cover[:n] for s, n in zip(start, counts)])
+    at = at[(yield fingerprints(data, at, PREFIX))]
+    text = np.searchsorted(end, at, side="right")
+    at = np.flatnonzero(covered(np.maximum(at - PERIOD + 1, start[text]), np.minimum(at, end[text] - SPAN), len(data)))
+    return at[(yield fingerprints(data, at, SPAN))]
+
+
+class Names:
+    """Names of a group, each once, in the order of their buckets."""
+
+    def __init__(self, names: np.ndarray, buckets: int):
+        self.names, self.back, self.times = np.unique(names, return_inverse=True, return_counts=True)
+        bucket = (self.names >> np.uint64(32)) % np.uint64(buckets)
+        self.order = np.argsort(bucket, kind="stable")
+        self.buckets, self.first = np.unique(bucket[self.order], return_index=True)
+
+    def packed(self, group: int, step: int) -> pa.Table:
+        """A row for each bucket."""
+        parts = np.split(self.names[self.order].astype(SENT_AS[step]), self.first[1:]) if len(self.first) else []
+        return pa.table({"group": pa.array([group] * len(parts), pa.int32()), "bucket": pa.array(self.buckets.astype(np.int32)),
+                         "names": pa.array([x.tobytes() for x in parts], pa.binary())})
+
+    def twice(self, answers: pa.Table) -> np.ndarray:
+        """Which of the names occur twice, here or, by the buckets' answers, elsewhere."""
+        sizes = np.diff(self.first, append=len(self.names))
+        bits = answers.sort_by("bucket").column("bits").to_pylist()
+        shared = np.zeros(len(self.names), dtype=bool)
+        for first, size, found in zip(self.first, sizes, bits, strict=True):
+            shared[self.order[first:first + size]] = np.unpackbits(np.frombuffer(found, dtype=np.uint8), count=size)
+        return ((self.times > 1) | shared)[self.back]
+
+
+def in_other_groups(sent: DataFrame, step: int) -> DataFrame:
+    """Per group and bucket: a bit for each name that tells if another group sent it too."""
+    def answer(rows: pa.Table) -> pa.Table:
+        parts = rows.column("names").to_pylist()
+        names = np.frombuffer(b"".join(parts), dtype=SENT_AS[step])
+        ordered = np.sort(names)
+        shared = np.isin(names, ordered[1:][ordered[1:] == ordered[:-1]])
+        ends = np.cumsum([len(x) // names.itemsize for x in parts])
+        bits = [np.packbits(x).tobytes() for x in np.split(shared, ends[:-1])]
+        return pa.table({"group": rows.column("group"), "step": pa.array([step] * len(bits), pa.int32()),
+                         "bucket": rows.column("bucket"), "bits": pa.array(bits, pa.binary())})
+
+    return sent.groupBy("bucket").applyInArrow(answer, "group int, step int, bucket int, bits binary")
+
+
+def cut(raw: bytes, places: list[int]) -> tuple[list[list[int]], bytes]:
+    """The maximal runs covered by SPAN bytes from each place on, and what is left without them."""
+    runs, left, at = [], [], 0
+    for start in places:
+        if runs and start <= runs[-1][1]:
+            runs[-1][1] = start + SPAN
+        else:
+            runs.append([start, start + SPAN])
+    for start, end in runs:
+        left.append(raw[at:start])
+        at = end
+    return runs, b"".join([*left, raw[at:]])
 
 
 def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document: doc_id, ``n_bytes``, ``removed`` (start and end of each maximal run) and ``kept`` (binary)."""
-    rows = docs.select(docs[doc_id].alias("doc_id"), empty_text(text).alias("text"), F.xxhash64(empty_text(text)).alias("key"))
-    schema = "key long, place int, name long"
-    # Computed again rather than stored where it is used twice: the names take more room than the texts.
-    sampled = (rows.select("key", "text").mapInArrow(by_slice(sampled_suffixes), schema))
-    near = rows.select("key", "text").join(shared_places(sampled), "key")
-    windows = near.mapInArrow(by_slice(nearby_suffixes), schema)
-
-    def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
-        removed, kept = [], []
-        for x, places in zip(batch.column("text").to_pylist(), batch.column("places").to_pylist()):
-            raw, runs, out, at = x.encode(), [], [], 0
-            for start in sorted(places or ()):
-                if runs and start <= runs[-1][1]:
-                    runs[-1][1] = start + SPAN
-                else:
-                    runs.append([start, start + SPAN])
-            for start, end in runs:
-                out.append(raw[at:start])
-                at = end
-            removed.append(runs)
-            kept.append(b"".join([*out, raw[at:]]))
-        return pa.RecordBatch.from_arrays([
-            batch.column("doc_id"), pa.array([len(k) + sum(e - s for s, e in r) for k, r in zip(kept, removed)], pa.int64()),
-            pa.array(removed, pa.list_(pa.list_(pa.int64()))), pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "removed", "kept"])
-
+    rows = docs.select(docs[doc_id].alias("doc_id"), empty_text(text).alias("text"))
+    size = rows.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    groups, buckets = max(FEWEST, size // GROUP_BYTES), max(FEWEST, size // BUCKET_BYTES)
+    dealt = rows.withColumn("group", F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)).cast("int")).groupBy("group")
+
+    def searched(rows: pa.Table, answers: pa.Table | None, steps: int):
+        """The group's texts and what the search gives after ``steps`` answers."""
+        raw = [x.encode() for x in rows.column("text").to_pylist()]
+        end = np.cumsum([len(x) for x in raw], dtype=np.int64)
+        start = np.concatenate([[0], end[:-1]]).astype(np.int64)
+        search = repeats(np.frombuffer(b"".join(raw), dtype=np.uint8), start, end)
+        found = next(search)
+        for step in range(steps):
+            known = Names(found, buckets).twice(answers.filter(pa.compute.equal(answers.column("step"), step)))
+            try:
+                found = search.send(known)
+            except StopIteration as end_of_search:
+                found = end_of_search.value
+        return raw, start, end, found
+
+    def names(step: int):
+        def send(rows: pa.Table, answers: pa.Table | None = None) -> pa.Table:
+            return Names(searched(rows, answers, step)[-1], buckets).packed(rows.column("group")[0].as_py(), step)
+        return send if step else lambda rows: send(rows)
+
+    def removed(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        raw, start, end, at = searched(rows, answers, len(SENT_AS))
+        done = [cut(x, (at[a:b] - s).tolist()) for x, s, a, b in zip(raw, start, *np.searchsorted(at, [start, end]))]
+        return pa.table({"doc_id": rows.column("doc_id"), "n_bytes": pa.array(end - start),
+                         "removed": pa.array([x for x, _ in done], pa.list_(pa.list_(pa.int64()))),
+                         "kept": pa.array([x for _, x in done], pa.binary())})
+
+    # Every step deals the same texts to the same groups, so Spark moves them once.
+    sent = "group int, bucket int, names binary"
+    answers = in_other_groups(dealt.applyInArrow(names(0), sent), 0)
+    for step in range(1, len(SENT_AS)):
+        answers = answers.union(in_other_groups(dealt.cogroup(answers.groupBy("group")).applyInArrow(names(step), sent), step))
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return (rows.join(shared_places(windows), "key", "left")
-            .mapInArrow(by_slice(cut), f"doc_id {kind}, n_bytes long, removed array<array<long>>, kept binary"))
+    return dealt.cogroup(answers.groupBy("group")).applyInArrow(
+        removed, f"doc_id {kind}, n_bytes long, removed array<array<long>>, kept binary")
 
 
 def document_repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
