@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.oracle import _rows
 from vigil.plans import evaluation, federated, frames, labelling, messages
-from vigil.streaming import alarms, ingest, rounds, scores
+from vigil.streaming import alarms, ingest, revisions, rounds, scores
 from vigil.streaming import labelling as labelling_streams
 from vigil.streaming import messages as message_streams
 
@@ -47,6 +47,20 @@ def test_late_rows_and_restarts_leave_no_trace(spark, sf001_dir, scratch_dir, st
         assert stored["n"] == stored["keys"] or name == "weight_updates"
 
 
+@pytest.mark.parametrize("stream", [alarms.alarm_stream])
+def test_batches_are_read_from_their_files(spark, sf001_dir, monkeypatch, stream):
+    # A cached partition is read whole by one task, and is many times as large as its part of the file.
+    plans, store = [], revisions.store_new
+
+    def recorded(rows, *args):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return store(rows, *args)
+
+    monkeypatch.setattr(revisions, "store_new", recorded)
+    stream(spark, sf001_dir)
+    assert plans and not any("InMemoryTableScan" in plan for plan in plans)
+
+
 def test_detection_ingest_stores_each_detection_once(spark, sf001_dir):
     out = ingest.detection_ingest(spark, sf001_dir)
     assert out.count() == out.select("det_id").distinct().count()
