@@ -47,7 +47,7 @@ def test_late_rows_and_restarts_leave_no_trace(spark, sf001_dir, scratch_dir, st
         assert stored["n"] == stored["keys"] or name == "weight_updates"
 
 
-@pytest.mark.parametrize("stream", [alarms.alarm_stream, labelling_streams.fusion_stream])
+@pytest.mark.parametrize("stream", [alarms.alarm_stream, labelling_streams.fusion_stream, labelling_streams.labelling_stream])
 def test_batches_are_read_from_their_files(spark, sf001_dir, monkeypatch, stream):
     # A cached partition is read whole by one task, and is many times as large as its part of the file.
     plans, store = [], revisions.store_new
