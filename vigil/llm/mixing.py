@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigil.llm.tables import empty_text, read_table, stored
@@ -83,8 +83,11 @@ def size_copies(cells: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"number": cells["number"], "size": cells["size"], "n": cells["n"], "copies": copies})
 
 
-def mixed_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
-    """Per document: doc_id, source, size, source_size, target, and ``copies`` the mix takes of it."""
+def _places(docs: DataFrame, doc_id: str, text: str, source: str) -> tuple[DataFrame, DataFrame]:
+    """All documents with the numbers of their source; those with words also with their ``_place`` in their cell.
+
+    A cell is the ``n`` documents of one source and size.  They have ``copies`` together, placed by ``_hash``.
+    """
     sizes = stored(docs.select(docs[doc_id].alias("doc_id"), docs[source].alias("source"),
                                F.regexp_count(empty_text(text), F.lit(WORD)).cast("long").alias("size")))
     targets = stored(source_targets(sizes))
@@ -92,8 +95,16 @@ def mixed_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", so
     cells = (numbered.where("size > 0").groupBy("number", "size").agg(F.count("*").alias("n"), F.first("target").alias("target"))
              .groupBy("number").applyInPandas(size_copies, "number int, size long, n long, copies long"))
     held = numbered.where("size > 0").join(cells, ["number", "size"]).withColumn("_hash", F.xxhash64("doc_id"))
-    block = F.when(F.col("n") > LARGE_CELL, F.shiftright("_hash", 54)).otherwise(0)
-    ranked = dense_index(held, ["number", "size"], ["_hash"], block, "_place")
+    return numbered, dense_index(held, ["number", "size"], ["_hash"], _block("n"), "_place")
+
+
+def _block(n: str) -> Column:
+    return F.when(F.col(n) > LARGE_CELL, F.shiftright("_hash", 54)).otherwise(0)
+
+
+def mixed_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
+    """Per document: doc_id, source, size, source_size, target, and ``copies`` the mix takes of it."""
+    numbered, ranked = _places(docs, doc_id, text, source)
     extra = (F.col("_place") <= F.col("copies") % F.col("n")).cast("long")
     columns = ["doc_id", "source", "size", "source_size", "target"]
     return (ranked.select(*columns, (F.floor(F.col("copies") / F.col("n")) + extra).alias("copies"))
@@ -103,22 +114,28 @@ def mixed_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", so
 def mixed(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
     """The mix itself: every row of ``docs`` as often as it is taken.
 
-    Rows equal in id, source and size share the copies that the mix takes of them.
+    Documents find their copies in a small table with a row for each source and size, so texts stay where they are.
+    It holds the last hash that gets one copy more.  Rows that share this hash share what is left.
     """
-    size = F.regexp_count(empty_text(text), F.lit(WORD)).cast("long")
-    taken = stored(mixed_copies(docs, doc_id, text, source).groupBy("doc_id", "source", "size")
-                   .agg(F.sum("copies").alias("copies"), F.count("*").alias("n")).where("copies > 0"))
-    rows = docs.select(F.struct("*").alias("_row"), docs[doc_id].alias("_id"), docs[source].alias("_source"), size.alias("_size"))
-    match = F.col("_id").eqNullSafe(F.col("doc_id")) & F.col("_source").eqNullSafe(F.col("source")) & (F.col("_size") == F.col("size"))
-    out = rows.join(taken.where("n = 1"), match).select("_row", "copies")
-    repeated = taken.where("n > 1")
-    if not repeated.isEmpty():
-        held = rows.join(repeated, match).withColumn("_hash", F.xxhash64("_row"))
-        block = F.when(F.col("n") > LARGE_CELL, F.shiftright("_hash", 54)).otherwise(0)
-        ranked = dense_index(held, ["doc_id", "source", "size"], ["_hash"], block, "_place")
-        extra = (F.col("_place") <= F.col("copies") % F.col("n")).cast("long")
-        out = out.union(ranked.select("_row", F.floor(F.col("copies") / F.col("n")) + extra)).where("copies > 0")
-    return out.select("_row", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("_row.*")
+    _, ranked = _places(docs, doc_id, text, source)
+    more = F.col("copies") % F.col("n")
+    last = F.max(F.when(F.col("_first") <= more, F.struct("_hash", F.least("_rows", more - F.col("_first") + 1).alias("more"), "_rows")))
+    cells = stored(ranked.groupBy("number", "source", "size", "n", "copies", "_hash")
+                   .agg(F.min("_place").alias("_first"), F.count("*").alias("_rows"))
+                   .groupBy("number", "source", "size", "n", "copies").agg(last.alias("_last"))
+                   .select("number", "source", "size", F.floor(F.col("copies") / F.col("n")).alias("each"), F.col("_last._hash").alias("last"),
+                           F.col("_last.more").alias("more"), F.col("_last._rows").alias("sharing")))
+    rows = docs.select(F.struct("*").alias("_row"), docs[source].alias("_source"), F.xxhash64(docs[doc_id]).alias("_id_hash"),
+                       F.regexp_count(empty_text(text), F.lit(WORD)).cast("long").alias("_size"))
+    found = rows.join(cells, F.col("_source").eqNullSafe(F.col("source")) & (F.col("_size") == F.col("size")))
+    shared = F.coalesce((F.col("_id_hash") == F.col("last")) & (F.col("more") < F.col("sharing")), F.lit(False))
+    extra = F.coalesce(F.col("_id_hash") <= F.col("last"), F.lit(False)).cast("long")
+    out = found.where(~shared).select("_row", (F.col("each") + extra).alias("copies"))
+    if not cells.where("more < sharing").isEmpty():
+        ranked = dense_index(found.where(shared).withColumn("_hash", F.xxhash64("_row")), ["number", "size"], ["_hash"], _block("sharing"), "_place")
+        out = out.union(ranked.select("_row", F.col("each") + (F.col("_place") <= F.col("more")).cast("long")))
+    return (out.where("copies > 0").select("_row", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+            .select("_row.*"))
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
