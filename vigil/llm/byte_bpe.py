@@ -148,11 +148,12 @@ def chunk_encoder(table: MergeTable) -> ChunkEncoder:
     """Encoder of texts: every match of the split pattern is merged separately."""
     split = regex.compile(PATTERN).findall
 
-    def encode(chunks: list[str]) -> list[bytes]:
+    def encode(chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
         parts = [[x.encode() for x in split(c)] for c in chunks]
         known = encode_pieces(list(set().union(*parts)), table) if parts else {}
         raw = {k: v.astype("<u4").tobytes() for k, v in known.items()}
-        return [b"".join([raw[x] for x in part]) for part in parts]
+        ids = [b"".join([raw[x] for x in part]) for part in parts]
+        return np.frombuffer(b"".join(ids), dtype="<u4"), np.array([len(x) // 4 for x in ids], dtype=np.int64)
     return ChunkEncoder(encode)
 
 

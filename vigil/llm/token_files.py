@@ -19,13 +19,14 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vigil.llm.chunks import ChunkEncoder
+from vigil.llm.chunks import ChunkEncoder, runs
 from vigil.llm.tables import empty_text, read_table, slices, tokenizer_dir
 from vigil.session import run_folder
 
@@ -34,9 +35,10 @@ BLOCK = 1024
 COUNTS = np.array([0, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60], dtype=np.int64)
 WIDTHS = np.array([60, *(60 // COUNTS[1:])], dtype=np.int64)
 LIMIT = np.uint64(1 << 60)
-# A space and one word.  Such chunks can stand in a row: each begins with a token that begins with the space.
-SPACED_WORD = re.compile(r" \S+")
-ROW_CHUNKS = 1000
+# No white space at the end, and no space but the first character.  Such chunks can stand in a row: each begins with
+# a token that begins with the space, and no other token does.
+SPACED = re.compile(r" \S(?:[^ ]*\S)?")
+ROW_CHUNKS = 50
 
 PAGE_SCHEMA = ("shard int, page long, n_ids long, doc_ids array<{kind}>, sizes array<long>, words binary, "
                "offsets array<long>, escapes array<long>")
@@ -60,7 +62,7 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         np.minimum(run, allowed[:, n:n + BLOCK], out=run)
         if n + 1 in COUNTS:
             selector = int(np.searchsorted(COUNTS, n + 1))
-            best[run >= selector] = selector
+            np.copyto(best, selector, where=run >= selector)
     rows, at = np.arange(blocks), np.zeros(blocks, dtype=np.int64)
     starts, chosen, owner = [], [], []
     while len(rows):
@@ -81,8 +83,10 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         if selector == 0:
             words[rows] |= np.arange(len(rows), dtype=np.uint64)
             continue
+        first, payload = owner[rows] * grid.shape[1] + starts[rows], np.zeros(len(rows), dtype=np.uint64)
         for k in range(COUNTS[selector]):
-            words[rows] |= grid[owner[rows], starts[rows] + k] << np.uint64(k * WIDTHS[selector])
+            payload |= grid.ravel()[first + k] << np.uint64(k * WIDTHS[selector])
+        words[rows] |= payload
     return words, np.searchsorted(owner, np.arange(blocks)), escapes
 
 
@@ -121,21 +125,21 @@ def library_encoder(tokenizer_json: str) -> ChunkEncoder:
     spaced = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
     spaced[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True  # how the file writes a space
 
-    def encode(chunks: list[str]) -> list[bytes]:
-        # The library's cost is mostly by call and result, so words are encoded many at a time.
-        words = [i for i, x in enumerate(chunks) if SPACED_WORD.fullmatch(x)]
-        others = sorted({*range(len(chunks))}.difference(words))
-        out = [b""] * len(chunks)
-        for i, x in zip(others, tokenizer.encode_batch_fast([chunks[i] for i in others], add_special_tokens=False)):
-            out[i] = np.array(x.ids, dtype="<u4").tobytes()
-        rows = [words[k:k + ROW_CHUNKS] for k in range(0, len(words), ROW_CHUNKS)]
-        for row in rows:
-            found = tokenizer.encode_batch_fast(["".join([chunks[i] for i in row])], add_special_tokens=False)[0]
-            ids = np.array(found.ids, dtype="<u4")
-            raw, edges = ids.tobytes(), [*(4 * np.flatnonzero(spaced[ids])).tolist(), 4 * len(ids)]
-            for i, start, end in zip(row, edges, edges[1:]):
-                out[i] = raw[start:end]
-        return out
+    def found(texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, dtype="<u4") for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode(chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        # Calls and results cost most for single chunks, and long rows cost more for each of their chunks.
+        in_row = [SPACED.fullmatch(x) is not None for x in chunks]
+        row, single = [*compress(chunks, in_row)], [x for x, r in zip(chunks, in_row) if not r]
+        rows = [found(["".join(row[k:k + ROW_CHUNKS])])[0] for k in range(0, len(row), ROW_CHUNKS)]
+        singles = found(single)
+        in_rows = np.concatenate([np.zeros(0, dtype="<u4"), *rows])
+        sizes = np.concatenate([np.diff(np.flatnonzero(spaced[in_rows]), append=len(in_rows)),
+                                np.array([len(x) for x in singles], dtype=np.int64)])
+        place = np.argsort(np.argsort(np.logical_not(in_row), kind="stable"), kind="stable")
+        first = np.cumsum(sizes) - sizes
+        return runs(np.concatenate([in_rows, *singles]), first[place], sizes[place]), sizes[place]
     return ChunkEncoder(encode)
 
 
