@@ -2,10 +2,13 @@
 
 Suffixes are sampled by a difference cover: for any two positions there is one distance below PERIOD
 that takes both to a sampled position.  So if two strings of SPAN bytes are equal, two sampled suffixes
-inside them share their first PREFIX bytes.  Two steps give names to strings and ask which occur twice:
+inside them share their first PREFIX bytes.  Three steps give names to strings and ask which occur twice:
 
 1. The sampled suffixes, by PREFIX bytes.  Where none occurs twice, nothing around can repeat.
-2. The strings of SPAN bytes around the others.
+2. The surroundings of the others: all strings of SPAN bytes that such a suffix can vouch for, as one.  Where these
+   occur twice, everything in them repeats.
+3. The strings of SPAN bytes in surroundings that differ although their suffixes begin alike.  Equal surroundings are
+   searched once, so a long repeated passage sends names only near its ends.
 
 Names take more room than texts, so they travel packed.  Texts are dealt to groups by hash, and a group sends
 each of its names once, without its place, to the name's bucket.  The bucket answers with one bit for each name,
@@ -39,19 +42,22 @@ BUCKET_BYTES = 16 << 20
 # Small inputs are still dealt to so many groups and buckets, to keep all tasks busy.
 FEWEST = 256
 # How the names of each step are sent.
-SENT_AS = ("<u4", "<u8")
+SENT_AS = ("<u4", "<u8", "<u8")
+SURROUNDINGS = 1
 # Positions named together: their numbers stay in the processor's cache.
 NAMED_TOGETHER = 1 << 14
 
 
-def fingerprints(data: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+def fingerprints(data: np.ndarray, at: np.ndarray, length: int | np.ndarray) -> np.ndarray:
     """A number for each position in ``at`` that stands for the ``length`` bytes from there on (8 or more)."""
     words = np.ndarray(max(len(data) - 7, 0), dtype="<u8", buffer=data, strides=(1,))
-    names = np.full(len(at), length, dtype=np.uint64)
+    length = np.broadcast_to(length, len(at))
+    names = length.astype(np.uint64)
     for first in range(0, len(at), NAMED_TOGETHER):
-        places, name = at[first:first + NAMED_TOGETHER], names[first:first + NAMED_TOGETHER]
-        for start in [*range(0, length - 8, 8), length - 8]:
-            name[:] = mix(name * np.uint64(0x9E3779B97F4A7C15) + words[places + start])
+        part = slice(first, first + NAMED_TOGETHER)
+        places, name, last = at[part], names[part], length[part] - 8
+        for start in range(0, int(last.max()) + 8, 8):
+            name[:] = mix(name * np.uint64(0x9E3779B97F4A7C15) + words[places + np.minimum(start, last)])
     return names
 
 
@@ -61,58 +67,106 @@ def covered(first: np.ndarray, last: np.ndarray, size: int) -> np.ndarray:
     return np.cumsum(np.bincount(first[some], minlength=size + 1) - np.bincount(last[some] + 1, minlength=size + 1))[:size] > 0
 
 
-def repeats(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> Generator[np.ndarray, np.ndarray, np.ndarray]:
+def repeats(data: np.ndarray, start: np.ndarray, end: np.ndarray, buckets: int) -> Generator[Names, pa.Table, np.ndarray]:
     """Positions in ``data`` of all strings of SPAN bytes that occur twice; texts lie from ``start`` to ``end``.
 
-    Yields the names of each step and is sent which of them occur twice.
+    Yields the names of each step and is sent the buckets' answers.
     """
     cover = (np.arange(0, int((end - start).max()) + 1, PERIOD)[:, None] + np.array(COVER)).ravel()
     counts = np.searchsorted(cover, end - start - PREFIX, side="right")
     at = np.concatenate([s + cover[:n] for s, n in zip(start, counts)])
-    at = at[(yield fingerprints(data, at, PREFIX))]
+    prefixes = fingerprints(data, at, PREFIX)
+    names = Names(prefixes, buckets)
+    twice = names.twice((yield names))
+    at, prefixes = at[twice], prefixes[twice]
     text = np.searchsorted(end, at, side="right")
-    at = np.flatnonzero(covered(np.maximum(at - PERIOD + 1, start[text]), np.minimum(at, end[text] - SPAN), len(data)))
-    return at[(yield fingerprints(data, at, SPAN))]
+    first, stop = np.maximum(at - PERIOD + 1, start[text]), np.minimum(at + SPAN, end[text])
+    # Surroundings are cut at the ends of a text, so the place of the suffix in them counts too.
+    names = Names(mix(fingerprints(data, first, stop - first) + (at - first).astype(np.uint64)), buckets, prefixes)
+    answers = yield names
+    twice, searched = names.twice(answers), names.searched(answers)
+    known = covered(first[twice], stop[twice] - SPAN, len(data))
+    at = np.flatnonzero(covered(first[searched], stop[searched] - SPAN, len(data)))
+    names = Names(fingerprints(data, at, SPAN), buckets)
+    known[at[names.twice((yield names))]] = True
+    return np.flatnonzero(known)
 
 
 class Names:
-    """Names of a group, each once, in the order of their buckets."""
+    """Names of a group, each once, in the order of their buckets.
 
-    def __init__(self, names: np.ndarray, buckets: int):
-        self.names, self.back, self.times = np.unique(names, return_inverse=True, return_counts=True)
-        bucket = (self.names >> np.uint64(32)) % np.uint64(buckets)
+    Names of surroundings go to the buckets of their suffixes' ``prefixes``, and take these along.
+    """
+
+    def __init__(self, names: np.ndarray, buckets: int, prefixes: np.ndarray | None = None):
+        self.names, self.place, self.back, self.times = np.unique(names, return_index=True, return_inverse=True, return_counts=True)
+        self.prefixes = None if prefixes is None else prefixes[self.place]
+        bucket = ((self.names if prefixes is None else self.prefixes) >> np.uint64(32)) % np.uint64(buckets)
         self.order = np.argsort(bucket, kind="stable")
         self.buckets, self.first = np.unique(bucket[self.order], return_index=True)
 
+    def _parts(self, values: np.ndarray | None, kind: str) -> pa.Array:
+        if values is None or not len(self.first):
+            return pa.nulls(len(self.first), pa.binary())
+        return pa.array([x.tobytes() for x in np.split(values[self.order].astype(kind), self.first[1:])], pa.binary())
+
     def packed(self, group: int, step: int) -> pa.Table:
         """A row for each bucket."""
-        parts = np.split(self.names[self.order].astype(SENT_AS[step]), self.first[1:]) if len(self.first) else []
-        return pa.table({"group": pa.array([group] * len(parts), pa.int32()), "bucket": pa.array(self.buckets.astype(np.int32)),
-                         "names": pa.array([x.tobytes() for x in parts], pa.binary())})
+        return pa.table({"group": pa.array([group] * len(self.first), pa.int32()), "bucket": pa.array(self.buckets.astype(np.int32)),
+                         "names": self._parts(self.names, SENT_AS[step]), "prefixes": self._parts(self.prefixes, SENT_AS[0])})
+
+    def _told(self, answers: pa.Table, column: str) -> np.ndarray:
+        """One bit of the buckets' answers for each name."""
+        sizes = np.diff(self.first, append=len(self.names))
+        told = np.zeros(len(self.names), dtype=bool)
+        for first, size, bits in zip(self.first, sizes, answers.sort_by("bucket").column(column).to_pylist(), strict=True):
+            told[self.order[first:first + size]] = np.unpackbits(np.frombuffer(bits, dtype=np.uint8), count=size)
+        return told
 
     def twice(self, answers: pa.Table) -> np.ndarray:
         """Which of the names occur twice, here or, by the buckets' answers, elsewhere."""
-        sizes = np.diff(self.first, append=len(self.names))
-        bits = answers.sort_by("bucket").column("bits").to_pylist()
-        shared = np.zeros(len(self.names), dtype=bool)
-        for first, size, found in zip(self.first, sizes, bits, strict=True):
-            shared[self.order[first:first + size]] = np.unpackbits(np.frombuffer(found, dtype=np.uint8), count=size)
-        return ((self.times > 1) | shared)[self.back]
+        return ((self.times > 1) | self._told(answers, "bits"))[self.back]
+
+    def searched(self, answers: pa.Table) -> np.ndarray:
+        """Places of the surroundings that this group is to search, one for each name."""
+        return self.place[self._told(answers, "searched")]
+
+
+def to_search(names: np.ndarray, prefixes: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """Which surroundings to search: where those of one prefix differ, each of them in the first group that has it."""
+    order = np.lexsort((groups, names, prefixes))
+    names, prefixes = names[order], prefixes[order]
+    prefix = np.concatenate([[True], prefixes[1:] != prefixes[:-1]])
+    new = prefix | np.concatenate([[True], names[1:] != names[:-1]])
+    number = np.cumsum(prefix) - 1
+    chosen = np.zeros(len(names), dtype=bool)
+    chosen[order] = new & (np.bincount(number, weights=new)[number] > 1)
+    return chosen
 
 
 def in_other_groups(sent: DataFrame, step: int) -> DataFrame:
-    """Per group and bucket: a bit for each name that tells if another group sent it too."""
+    """Per group and bucket: a bit for each name that tells if another group sent it too.
+
+    For surroundings, a second bit tells if the group is to search them.
+    """
     def answer(rows: pa.Table) -> pa.Table:
         parts = rows.column("names").to_pylist()
         names = np.frombuffer(b"".join(parts), dtype=SENT_AS[step])
         ordered = np.sort(names)
         shared = np.isin(names, ordered[1:][ordered[1:] == ordered[:-1]])
-        ends = np.cumsum([len(x) // names.itemsize for x in parts])
-        bits = [np.packbits(x).tobytes() for x in np.split(shared, ends[:-1])]
-        return pa.table({"group": rows.column("group"), "step": pa.array([step] * len(bits), pa.int32()),
-                         "bucket": rows.column("bucket"), "bits": pa.array(bits, pa.binary())})
+        sizes = [len(x) // names.itemsize for x in parts]
+
+        def packed(bits: np.ndarray) -> pa.Array:
+            return pa.array([np.packbits(x).tobytes() for x in np.split(bits, np.cumsum(sizes)[:-1])], pa.binary())
+
+        searched = pa.nulls(len(parts), pa.binary())
+        if step == SURROUNDINGS:
+            prefixes = np.frombuffer(b"".join(rows.column("prefixes").to_pylist()), dtype=SENT_AS[0])
+            searched = packed(to_search(names, prefixes, np.repeat(rows.column("group").to_numpy(), sizes)))
+        return pa.table({"group": rows.column("group"), "step": pa.array([step] * len(parts), pa.int32()),
+                         "bucket": rows.column("bucket"), "bits": packed(shared), "searched": searched})
 
-    return sent.groupBy("bucket").applyInArrow(answer, "group int, step int, bucket int, bits binary")
+    return sent.groupBy("bucket").applyInArrow(answer, "group int, step int, bucket int, bits binary, searched binary")
 
 
 def cut(raw: bytes, places: list[int]) -> tuple[list[list[int]], bytes]:
@@ -141,19 +195,18 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         raw = [x.encode() for x in rows.column("text").to_pylist()]
         end = np.cumsum([len(x) for x in raw], dtype=np.int64)
         start = np.concatenate([[0], end[:-1]]).astype(np.int64)
-        search = repeats(np.frombuffer(b"".join(raw), dtype=np.uint8), start, end)
+        search = repeats(np.frombuffer(b"".join(raw), dtype=np.uint8), start, end, buckets)
         found = next(search)
         for step in range(steps):
-            known = Names(found, buckets).twice(answers.filter(pa.compute.equal(answers.column("step"), step)))
             try:
-                found = search.send(known)
+                found = search.send(answers.filter(pa.compute.equal(answers.column("step"), step)))
             except StopIteration as end_of_search:
                 found = end_of_search.value
         return raw, start, end, found
 
     def names(step: int):
         def send(rows: pa.Table, answers: pa.Table | None = None) -> pa.Table:
-            return Names(searched(rows, answers, step)[-1], buckets).packed(rows.column("group")[0].as_py(), step)
+            return searched(rows, answers, step)[-1].packed(rows.column("group")[0].as_py(), step)
         return send if step else lambda rows: send(rows)
 
     def removed(rows: pa.Table, answers: pa.Table) -> pa.Table:
@@ -164,7 +217,7 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
                          "kept": pa.array([x for _, x in done], pa.binary())})
 
     # Every step deals the same texts to the same groups, so Spark moves them once.
-    sent = "group int, bucket int, names binary"
+    sent = "group int, bucket int, names binary, prefixes binary"
     answers = in_other_groups(dealt.applyInArrow(names(0), sent), 0)
     for step in range(1, len(SENT_AS)):
         answers = answers.union(in_other_groups(dealt.cogroup(answers.groupBy("group")).applyInArrow(names(step), sent), step))
