@@ -40,6 +40,8 @@ COORDINATES = BANDS * ROWS
 # Members of a bucket, and windows that they share, compared in one matrix.
 BLOCK = 1024
 COLUMNS = 4096
+# Bits for each key in the table that picks rows before they are shuffled; of the other rows, one in so many stays.
+KEY_BITS = 16
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _BASE = 0xD6E8FEB86659FD93
@@ -195,6 +197,20 @@ def links_in_blocks(members: DataFrame, elements: DataFrame, least: float) -> Da
             .applyInPandas(lambda rows: class_links(rows, least), "a binary, b binary"))
 
 
+def likely_among(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The rows whose ``key`` is in ``nodes``, and few others.
+
+    Each key sets one bit by its hash.  The bits are small enough for every task, so the other rows are never shuffled.
+    """
+    place = F.pmod(F.xxhash64("key"), F.lit(KEY_BITS * max(nodes.count(), 1))) + 1
+    at = F.bitmap_bit_position(place)
+    maps = (nodes.select(F.bitmap_bucket_number(place).alias("_map"), at.alias("_at"))
+            .groupBy("_map").agg(F.bitmap_construct_agg("_at").alias("_bits")))
+    byte = F.conv(F.hex(F.substring("_bits", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return (rows.withColumn("_map", F.bitmap_bucket_number(place)).join(F.broadcast(maps), "_map")
+            .where(F.getbit(byte, (at % 8).cast("int")) == 1).select(*rows.columns))
+
+
 def text_links(rows: DataFrame, least: float) -> DataFrame:
     """Columns ``key`` and ``label`` of all texts that share a band with another: the label is the class."""
     nodes = rows.groupBy("key").agg(F.first("bands").alias("bands"), F.first(F.octet_length("elements")).alias("size"))
@@ -202,7 +218,7 @@ def text_links(rows: DataFrame, least: float) -> DataFrame:
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("_met")).where("_met > 1")
     members = stored(buckets.join(shared.hint("merge"), "bucket"))
     nodes = stored(members.groupBy("key").agg(F.sum("_met").alias("met")))
-    elements = stored(rows.join(nodes, "key", "left_semi").groupBy("key").agg(F.first("elements").alias("elements")))
+    elements = stored(likely_among(rows, nodes).join(nodes, "key", "left_semi").groupBy("key").agg(F.first("elements").alias("elements")))
     pivots = stored(members.join(nodes.hint("merge"), "key").groupBy("bucket").agg(F.max(F.struct("met", "key", "size")).alias("_p"))
                     .select("bucket", F.col("_p.key").alias("pivot"), F.col("_p.size").alias("_size")))
     # Texts of too different sizes can't be alike.
